@@ -174,3 +174,90 @@ SELECT bucket, lo + bucket * (hi - lo) / {bins} AS bucket_start,
        lo + (bucket + 1) * (hi - lo) / {bins} AS bucket_end, column_name,
        count(*)::BIGINT AS rows, avg(m) AS missing_rate
 FROM u, r GROUP BY bucket, column_name, lo, hi"""
+
+
+def fill_sql(table: str, columns: dict[str, str], stat: str, source: str | None = None) -> str:
+    """Fill numeric gaps with ``stat`` ('mean' or 'median') of each column over ``source``."""
+    source = source or table
+    numeric = {c: t == "double" for c, t in columns.items() if t in ("bigint", "double")}
+    agg = "avg({})" if stat == "mean" else "quantile_cont({}, 0.5)"
+    stats = ", ".join(f"{agg.format(present(c, fl))} AS m_{c}, "
+                      f"count_if({missing(c, fl)}) AS g_{c}" for c, fl in numeric.items())
+    cols = []
+    for c in columns:
+        if c in numeric:
+            cols.append(f"CASE WHEN g_{c} > 0 THEN coalesce({present(c, numeric[c])}::DOUBLE, m_{c}) "
+                        f"ELSE {c} END AS {c}")
+        else:
+            cols.append(c)
+    return f"WITH m AS (SELECT {stats} FROM {source})\nSELECT {', '.join(cols)} FROM {source}, m"
+
+
+def histogram_by_class_sql(table: str, label: str, columns: dict[str, bool], bins: int = 20) -> str:
+    parts = []
+    for c, fl in columns.items():
+        v = present(c, fl)
+        parts.append(f"""SELECT * FROM (
+  WITH r0 AS (SELECT {label} AS label, min({v})::DOUBLE AS lo0, max({v})::DOUBLE AS hi0
+              FROM {table} WHERE {label} IS NOT NULL AND {v} IS NOT NULL GROUP BY {label}),
+  r AS (SELECT label, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+               CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+  b AS (SELECT r.label, least(floor(({v}::DOUBLE - lo) * {bins} / (hi - lo)), {bins - 1})::INT AS bin
+        FROM {table} t JOIN r ON t.{label} = r.label WHERE {v} IS NOT NULL),
+  g AS (SELECT label, range::INT AS bin, lo, hi FROM r, range({bins})),
+  k AS (SELECT label, bin, count(*) AS n FROM b GROUP BY ALL)
+  SELECT g.label, '{c}' AS column_name, g.bin, lo + g.bin * (hi - lo) / {bins} AS bin_start,
+         lo + (g.bin + 1) * (hi - lo) / {bins} AS bin_end, coalesce(k.n, 0)::BIGINT AS count
+  FROM g LEFT JOIN k ON g.label = k.label AND g.bin = k.bin)""")
+    return union_all(parts)
+
+
+def correlation_pairs_sql(table: str, columns: dict[str, bool]) -> str:
+    parts = []
+    for a, fa in columns.items():
+        for b, fb in columns.items():
+            x, y = present(a, fa), present(b, fb)
+            if a == b:
+                r = f"CASE WHEN count({x}) >= 2 AND var_pop({x}) > 0 THEN 1.0 END"
+            else:
+                r = (f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 "
+                     f"AND regr_syy({y}, {x}) > 0 THEN corr({y}, {x}) END")
+            parts.append(f"SELECT '{a}' AS row_column, '{b}' AS col_column, "
+                         f"regr_count({y}, {x})::BIGINT AS pairs, {r} AS correlation FROM {table}")
+    return union_all(parts)
+
+
+def outlier_listing_sql(table: str, ids: list[str], columns: dict[str, bool], method: str) -> str:
+    id_list = ", ".join(ids)
+    parts = []
+    for c, fl in columns.items():
+        v = present(c, fl)
+        if method == "iqr":
+            stats = f"SELECT quantile_cont({v}, [0.25, 0.75]) AS q FROM {table}"
+            cond = (f"({v} < q[1] - 1.5 * (q[2] - q[1]) OR {v} > q[2] + 1.5 * (q[2] - q[1]))")
+        else:
+            stats = f"SELECT avg({v}) AS m, stddev_samp({v}) AS s FROM {table}"
+            cond = f"(s > 0 AND abs(({v} - m) / s) > 3)"
+        parts.append(f"SELECT {id_list}, '{c}' AS column_name, {v}::DOUBLE AS value "
+                     f"FROM {table}, ({stats}) WHERE coalesce({cond}, false)")
+    return union_all(parts)
+
+
+def scale_sql(table: str, columns: dict[str, str], scaled: dict[str, bool], method: str) -> str:
+    if method == "standard":
+        stats = ", ".join(f"avg({present(c, fl)}) AS a_{c}, stddev_samp({present(c, fl)}) AS b_{c}"
+                          for c, fl in scaled.items())
+    else:
+        stats = ", ".join(f"min({present(c, fl)})::DOUBLE AS a_{c}, max({present(c, fl)})::DOUBLE AS b_{c}"
+                          for c, fl in scaled.items())
+    cols = []
+    for c in columns:
+        if c in scaled:
+            v = present(c, scaled[c])
+            if method == "standard":
+                cols.append(f"CASE WHEN b_{c} > 0 THEN ({v} - a_{c}) / b_{c} END AS {c}")
+            else:
+                cols.append(f"CASE WHEN b_{c} > a_{c} THEN ({v} - a_{c}) / (b_{c} - a_{c}) END AS {c}")
+        else:
+            cols.append(c)
+    return f"WITH s AS (SELECT {stats} FROM {table})\nSELECT {', '.join(cols)} FROM {table}, s"

@@ -37,6 +37,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def source_output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Default folder for state kept per input source (such as a snapshot table)."""
+    import hashlib
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return output_dir(spark, f"{name}/{tag}")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for intermediate tables."""
     return f"{shared_dir(spark)}/sparkprep-scratch/{name}-{uuid.uuid4().hex}"

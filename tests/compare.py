@@ -20,6 +20,8 @@ def duck_rows(tables_dir: str, sql: str):
 
 
 def _norm(v, digits: int):
+    if isinstance(v, int) and not isinstance(v, bool):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -44,7 +46,8 @@ def _rel_norm(v):
 def normalize(rows, digits: int = 6):
     out = []
     for r in rows:
-        out.append(tuple(_norm(_rel_norm(x) if isinstance(x, float) else x, digits) for x in r))
+        out.append(tuple(_norm(_rel_norm(float(x)) if isinstance(x, (int, float))
+                               and not isinstance(x, bool) else x, digits) for x in r))
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))
 
 
