@@ -141,8 +141,9 @@ def _resolve_targets(long: DataFrame, keys: list[str], targets: dict, accuracy:
         key_schema = long.select(*[col(k) for k in keys]).schema
         lookup_rows = [tuple(targets[tid]["key"]) + (i, targets[tid]["lo"], targets[tid]["hi"])
                        for i, tid in enumerate(open_ids)]
-        schema = (key_schema.add(TARGET, T.IntegerType()).add("lo", T.DoubleType())
-                  .add("hi", T.DoubleType()))
+        schema = T.StructType(list(key_schema.fields) + [
+            T.StructField(TARGET, T.IntegerType()), T.StructField("lo", T.DoubleType()),
+            T.StructField("hi", T.DoubleType())])
         lookup = spark.createDataFrame(lookup_rows, schema)
         lookup = lookup.select(*[col(k).alias("__l" + k) for k in keys], TARGET, "lo", "hi")
         cond = [col(k).eqNullSafe(col("__l" + k)) for k in keys]
