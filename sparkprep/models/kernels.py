@@ -113,44 +113,55 @@ class LinearScorer:
 
 
 def fit_epsilon_svr(train: DataFrame, columns: list[str], label: str, c: float = 1.0,
-                    epsilon: float = 0.1, iterations: int = 80, step: float = 1.0
-                    ) -> LinearScorer:
+                    epsilon: float = 0.1, iterations: int = 80, step: float = 1.0,
+                    features: str = RFF_FEATURES) -> LinearScorer:
     """Minimize ``0.5 |w|^2 + C * sum(max(0, |y - w.z - b| - epsilon))``.
 
-    Each step is one aggregate over the training rows returning the
-    subgradient sums (D + 2 numbers); the update runs on the driver.  Steps use
-    Adam moments on the mean-normalized objective; the best iterate seen on
-    the full objective is kept.
+    Each step is one distributed aggregate: rows are grouped by the sign of
+    their subgradient and ``Summarizer`` sums their feature vectors, so only
+    two vectors of length D come back.  The weights enter the plan as one
+    array literal, so every step reuses the same compiled code.  Steps use
+    Adam moments on the mean-normalized objective; the best iterate seen is kept.
     """
-    data = train.select(*[quote(x) for x in columns], F.col(quote(label)).alias("__y")) \
-                .where(F.col("__y").isNotNull())
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.stat import Summarizer
+    data = (train.select(features, vector_to_array(features).alias("__z"),
+                         F.col(quote(label)).cast("double").alias("__y"))
+                 .where(F.col("__y").isNotNull()))
     n = data.count()
     if n == 0:
         raise ValueError("no training rows with a target")
-    stats = data.agg(F.avg("__y").alias("m")).first()
     dim = len(columns)
     w = np.zeros(dim)
-    b = float(stats["m"])
+    b = float(data.agg(F.avg("__y")).first()[0])
     m1 = np.zeros(dim + 1)
     m2 = np.zeros(dim + 1)
     beta1, beta2 = 0.9, 0.999
     best = (math.inf, w.copy(), b)
     lam = 1.0 / (c * n)  # the same optimum as the C-weighted sum, divided by C * n
     for t in range(1, iterations + 1):
-        pred = F.lit(b)
-        for wi, col in zip(w, columns):
-            pred = pred + F.lit(float(wi)) * F.col(quote(col))
-        r = F.col("__y") - pred
-        s = F.when(r > epsilon, 1.0).when(r < -epsilon, -1.0).otherwise(0.0)
-        row = data.agg(*[F.sum(s * F.col(quote(col))).alias(f"g{i}")
-                         for i, col in enumerate(columns)],
-                       F.sum(s).alias("gb"),
-                       F.sum(F.greatest(F.abs(r) - epsilon, F.lit(0.0))).alias("loss")).first()
-        objective = 0.5 * lam * float(w @ w) + row["loss"] / n
+        weights = F.array(*[F.lit(float(x)) for x in w])
+        dot = F.aggregate(F.zip_with("__z", weights, lambda a, v: a * v), F.lit(0.0),
+                          lambda acc, v: acc + v)
+        r = F.col("__y") - (dot + F.lit(b))
+        sign = F.when(r > epsilon, 1.0).when(r < -epsilon, -1.0).otherwise(0.0)
+        rows = (data.select(features, sign.alias("s"),
+                            F.greatest(F.abs(r) - epsilon, F.lit(0.0)).alias("loss"))
+                    .groupBy("s")
+                    .agg(Summarizer.sum(F.col(features)).alias("g"),
+                         F.count(F.lit(1)).alias("k"), F.sum("loss").alias("loss"))
+                    .collect())
+        g = np.zeros(dim)
+        gb, loss = 0.0, 0.0
+        for row in rows:
+            loss += row["loss"]
+            if row["s"] != 0:
+                g += row["s"] * row["g"].toArray()
+                gb += row["s"] * row["k"]
+        objective = 0.5 * lam * float(w @ w) + loss / n
         if objective < best[0]:
             best = (objective, w.copy(), b)
-        grad = np.concatenate([lam * w - np.array([row[f"g{i}"] for i in range(dim)]) / n,
-                               [-row["gb"] / n]])
+        grad = np.concatenate([lam * w - g / n, [-gb / n]])
         m1 = beta1 * m1 + (1 - beta1) * grad
         m2 = beta2 * m2 + (1 - beta2) * grad * grad
         update = step * (m1 / (1 - beta1 ** t)) / (np.sqrt(m2 / (1 - beta2 ** t)) + 1e-8)
