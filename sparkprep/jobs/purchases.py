@@ -8,7 +8,6 @@ needs and returns a DataFrame.  Jobs whose purpose is to produce a table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkprep.jobs import sql_text as sq
 from sparkprep.operators import clean, dates, outliers, profile

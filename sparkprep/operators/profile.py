@@ -572,7 +572,6 @@ def data_profile(df: DataFrame, key: str, bins: int = 20, top: int = 10) -> Data
 
     Long form ``(panel, column_name, bucket, label, value)``.
     """
-    spark = _spark(df)
     pattern = (missing_map(df, key, bins)
                .select(F.lit("missing_pattern").alias("panel"), "column_name",
                        F.col("bucket").cast("int").alias("bucket"),
@@ -599,7 +598,6 @@ def data_profile(df: DataFrame, key: str, bins: int = 20, top: int = 10) -> Data
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out
 
 

@@ -18,7 +18,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,7 +165,8 @@ def load_model(path: str) -> FittedModel:
 # --------------------------------------------------------------- evaluation
 
 def accuracy_of(pred: DataFrame, label: str) -> float:
-    row = pred.agg(F.avg((col(label) == F.col("prediction")).cast("double")).alias("a")).first()
+    hit = F.coalesce((col(label) == F.col("prediction")).cast("double"), F.lit(0.0))
+    row = pred.agg(F.avg(hit).alias("a")).first()
     return float(row["a"] or 0.0)
 
 
@@ -175,23 +176,54 @@ def neg_mse_of(pred: DataFrame, label: str) -> float:
     return -float(row["m"])
 
 
+SHARED_PREP_MODELS = ("random_forest", "logistic_regression", "linear_regression")
+
+
+def _score(pred: DataFrame, task: str) -> float:
+    if task == "classification":
+        return accuracy_of(pred, LABEL)
+    return neg_mse_of(pred, LABEL)
+
+
 def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list[str],
                    categorical: list[str], label: str, folds: int = 5, seed: int = 42,
                    parallelism: int = 4) -> list[list[float]]:
     """Score every spec on the same folds; returns one list of fold scores per spec.
 
     Accuracy for classification (stratified folds), negated MSE for regression.
-    Fold fits are independent Spark jobs and run ``parallelism`` at a time.
+    Features (medians, dummy levels, label classes) are learned once per fold
+    from that fold's training rows and shared by every spec of a plain
+    estimator; fits are independent Spark jobs run ``parallelism`` at a time.
     """
     stratify = label if task == "classification" else None
     assigned = kfold(train, folds, seed, stratify=stratify, fold_col="__fold").persist()
+    prepared: dict[int, tuple] = {}
     try:
         assigned.count()
+        def prepare(f):
+            fit_rows = fit_order(assigned.where(F.col("__fold") != f).drop("__fold")
+                                 .where(col(label).isNotNull()))
+            plan = fit_feature_plan(fit_rows, numeric, categorical, label=label,
+                                    classification=task == "classification")
+            stages = PipelineModel(plan.stages())
+            fit_p = stages.transform(fit_rows).select(FEATURES, LABEL).persist()
+            hold = assigned.where(F.col("__fold") == f).drop("__fold")
+            hold_p = stages.transform(hold).select(FEATURES, LABEL).persist()
+            hold_p.count()
+            return f, (fit_p, hold_p, fit_p.count(), len(plan.label_values or []))
+
+        if any(sp["name"] in SHARED_PREP_MODELS for sp in specs):
+            with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+                prepared.update(pool.map(prepare, range(folds)))
 
         def run(job):
             i, f = job
             spec = dict(specs[i])
             name = spec.pop("name")
+            if name in SHARED_PREP_MODELS:
+                fit_p, hold_p, n, classes = prepared[f]
+                model = make_estimator(name, task, n, classes, **spec).fit(fit_p)
+                return i, f, _score(model.transform(hold_p), task)
             fit_rows = assigned.where(F.col("__fold") != f).drop("__fold")
             hold = assigned.where(F.col("__fold") == f).drop("__fold")
             model = fit_model(fit_rows, name, task, numeric, categorical, label, **spec)
@@ -207,6 +239,9 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
         return scores
     finally:
         assigned.unpersist()
+        for fit_p, hold_p, _, _ in prepared.values():
+            fit_p.unpersist()
+            hold_p.unpersist()
 
 
 def summarize(scores: list[float]) -> tuple[float, float]:
