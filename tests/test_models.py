@@ -65,3 +65,20 @@ def test_forest_is_repeatable_under_repartition(spark, rings):
     a = tr.predict(m1, rings, keep=["id"]).orderBy("id").collect()
     b = tr.predict(m2, rings, keep=["id"]).orderBy("id").collect()
     assert a == b
+
+
+def test_ols_matches_numpy(spark, sf001):
+    from sparkprep.jobs.modelling import linear_regression_spending
+    got = {r.term: r for r in linear_regression_spending(spark, sf001).collect()}
+    pdf = spark.read.parquet(f"{sf001}/customer_profiles.parquet").toPandas()
+    cols = ["age", "income", "years_as_customer", "num_purchases", "spending_score"]
+    data = pdf[cols].astype(float).dropna()
+    x = np.column_stack([np.ones(len(data))] + [data[c].to_numpy() for c in cols[:-1]])
+    y = data["spending_score"].to_numpy()
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    for term, b in zip(["intercept"] + cols[:-1], beta):
+        assert math.isclose(got[term].coefficient, b, rel_tol=1e-6, abs_tol=1e-9)
+    resid = y - x @ beta
+    r2 = 1 - (resid @ resid) / ((y - y.mean()) @ (y - y.mean()))
+    assert math.isclose(got["intercept"].r2, r2, rel_tol=1e-6)
+    assert got["intercept"].rows == len(data)
