@@ -38,6 +38,8 @@ DEFAULT_ACCURACY = 10_000
 DIRECT_LIMIT = 500_000
 # Largest number of (target, distinct value) rows brought back at the end.
 BRACKET_LIMIT = 200_000
+# The bracket lookup (one row per open target) is broadcast up to this size.
+BROADCAST_ROWS = 1_000_000
 
 
 def _long_values(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -136,8 +138,8 @@ def _resolve_targets(long: DataFrame, keys: list[str], targets: dict, accuracy:
         open_ids = [tid for tid, t in targets.items() if t["value"] is None]
         if not open_ids:
             return
-        # Small lookup table of the open brackets, one row per target; its size is
-        # bounded by (groups x columns x probabilities), so broadcasting is safe.
+        # Lookup table of the open brackets, one row per target: its size is
+        # (groups x columns x order statistics), checked before broadcasting.
         key_schema = long.select(*[col(k) for k in keys]).schema
         lookup_rows = [tuple(targets[tid]["key"]) + (i, targets[tid]["lo"], targets[tid]["hi"])
                        for i, tid in enumerate(open_ids)]
@@ -147,7 +149,9 @@ def _resolve_targets(long: DataFrame, keys: list[str], targets: dict, accuracy:
         lookup = spark.createDataFrame(lookup_rows, schema)
         lookup = lookup.select(*[col(k).alias("__l" + k) for k in keys], TARGET, "lo", "hi")
         cond = [col(k).eqNullSafe(col("__l" + k)) for k in keys]
-        joined = long.join(F.broadcast(lookup), on=cond, how="inner")
+        if len(lookup_rows) <= BROADCAST_ROWS:
+            lookup = F.broadcast(lookup)
+        joined = long.join(lookup, on=cond, how="inner")
         counts = (joined.groupBy(TARGET)
                         .agg(F.count_if(F.col(VALUE) < F.col("lo")).alias("below"),
                              F.count_if(F.col(VALUE).between(F.col("lo"), F.col("hi")))

@@ -22,6 +22,15 @@ from sparkprep.functions.columns import (col, is_numeric_type, numeric_columns,
 from sparkprep.functions.missing import is_missing, present_value
 from sparkprep.functions.quantiles import exact_quantiles, exact_quantiles_by
 
+# Lookup tables built on the driver (bins, class ranges) are broadcast only up
+# to this many rows; larger ones join as ordinary tables.
+BROADCAST_ROWS = 1_000_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 FIXED_WIDTHS = {
     T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8,
     T.IntegerType: 4, T.FloatType: 4, T.DateType: 4, T.ShortType: 2, T.ByteType: 1,
@@ -426,8 +435,8 @@ def histogram(df: DataFrame, columns: list[str] | None = None, bins: int = 20) -
     grid = spark.createDataFrame(
         [(c, i, lo, hi) for c, (lo, hi) in ranges.items() for i in range(bins)],
         "column_name string, bin int, lo double, hi double")
-    # The grid has (columns x bins) rows; broadcasting it is safe.
-    return (counts.join(F.broadcast(grid), ["column_name", "bin"], "right")
+    # The grid has (columns x bins) rows.
+    return (counts.join(_small(grid, len(ranges) * bins), ["column_name", "bin"], "right")
                   .select("column_name", "bin",
                           bin_edge(F.col("lo"), F.col("hi"), F.col("bin"), bins).alias("bin_start"),
                           bin_edge(F.col("lo"), F.col("hi"), F.col("bin") + 1, bins)
@@ -455,12 +464,13 @@ def histogram_by_class(df: DataFrame, label: str, columns: list[str], bins: int
     grid = spark.createDataFrame(
         grid_rows, f"label {label_type}, column_name string, bin int, lo double, hi double")
     bounds = grid.where(F.col("bin") == 0).select("label", "column_name", "lo", "hi")
-    # One row per (class, column): a small table, broadcast to both joins.
-    binned = (long.join(F.broadcast(bounds), ["label", "column_name"])
+    # One row per (class, column) and (class, column, bin): driver-built tables
+    # whose size is known here, broadcast when small.
+    binned = (long.join(_small(bounds, len(ranges)), ["label", "column_name"])
                   .select("label", "column_name",
                           equal_width_bin(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin"))
                   .groupBy("label", "column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
-    return (binned.join(F.broadcast(grid), ["label", "column_name", "bin"], "right")
+    return (binned.join(_small(grid, len(grid_rows)), ["label", "column_name", "bin"], "right")
                   .select("label", "column_name", "bin",
                           bin_edge(F.col("lo"), F.col("hi"), F.col("bin"), bins).alias("bin_start"),
                           bin_edge(F.col("lo"), F.col("hi"), F.col("bin") + 1, bins)

@@ -57,14 +57,13 @@ def _key(prefix: str = "") -> list:
     return [F.col(prefix + H1), F.col(prefix + H2), F.col(prefix + ROW_ID)]
 
 
-def _cut_keys(keyed: DataFrame, cuts: dict) -> dict:
+def _cut_keys(keyed: DataFrame, cuts: dict, total: int) -> dict:
     """Key (h1, h2, id) of the row at each wanted rank, per class.
 
     ``cuts`` maps a class value to the sorted 0-based ranks wanted.
     """
     spark = keyed.sparkSession
     slim = keyed.select(CLASS, H1, H2, ROW_ID)
-    total = keyed.count()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 math.ceil(total / ROWS_PER_RANGE), 1)
     ranged = (slim.repartitionByRange(parts, CLASS, H1, H2, ROW_ID)
@@ -167,7 +166,7 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
         # One class: every row is ranked together.
         quotas = {k: math.ceil(test_size * v) for k, v in counts.items()}
     cuts = {k: [q] for k, q in quotas.items() if 0 < q < counts[k]}
-    keys = _cut_keys(keyed, cuts) if cuts else {}
+    keys = _cut_keys(keyed, cuts, sum(counts.values())) if cuts else {}
     is_test = F.lit(False)
     for k, q in quotas.items():
         in_class = F.col(CLASS).eqNullSafe(F.lit(k))
@@ -193,7 +192,7 @@ def kfold(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None = None
     for cls, n in counts.items():
         sizes = [n // k + (1 if j < n % k else 0) for j in range(k)]
         starts[cls] = [sum(sizes[:j]) for j in range(1, k) if sizes[j] > 0 and sum(sizes[:j]) < n]
-    keys = _cut_keys(keyed, starts)
+    keys = _cut_keys(keyed, starts, sum(counts.values()))
     fold = F.lit(0)
     for cls, ranks in starts.items():
         in_class = F.col(CLASS).eqNullSafe(F.lit(cls))
