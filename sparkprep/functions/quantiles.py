@@ -4,6 +4,7 @@
 which is fine for small groups and fatal for a column of 10^12 rows.  This
 module answers small groups with it directly and large ones by narrowing:
 
+0. one count per group decides: groups small enough go to ``percentile``;
 1. ``percentile_approx`` (a mergeable sketch, partially aggregated on every
    partition) gives values just below and just above each wanted rank;
 2. one aggregate counts, per wanted rank, the rows below that bracket and the
@@ -80,13 +81,9 @@ def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequen
     keys = group_cols + [KEY]
     long = _long_values(df, group_cols, list(columns))
 
-    delta = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    first = (long.groupBy(*keys)
-                 .agg(F.count(VALUE).alias("n"),
-                      F.percentile_approx(VALUE, probes, accuracy).alias("a"))
-                 .collect())
-    if not first:
+    # A cheap count first: most groups are small enough for the direct answer.
+    sizes = long.groupBy(*keys).agg(F.count(VALUE).alias("n")).collect()
+    if not sizes:
         return {}
     out: dict[tuple, dict[str, list]] = {}
 
@@ -94,7 +91,7 @@ def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequen
         group, column = key[:-1], key[-1]
         out.setdefault(group, {}).setdefault(column, [None] * len(probs))[qi] = value
 
-    if max(r["n"] for r in first) <= direct_limit:
+    if max(r["n"] for r in sizes) <= direct_limit:
         rows = long.groupBy(*keys).agg(F.percentile(VALUE, probs).alias("q")).collect()
         for r in rows:
             key = tuple(r[k] for k in keys)
@@ -102,6 +99,13 @@ def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequen
                 put(key, qi, value)
         return out
 
+    delta = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
+    first = (long.groupBy(*keys)
+                 .agg(F.count(VALUE).alias("n"),
+                      F.percentile_approx(VALUE, probes, accuracy).alias("a"))
+                 .collect())
+
     # targets: one per (group, column, order statistic); several probs share them.
     targets: dict[tuple, dict] = {}
     wants: list[tuple[tuple, int, int, int, float]] = []

@@ -15,6 +15,7 @@ SCHEMA = T.StructType([
 
 
 def _rows(ids, day, late_days=0):
+    # Made-up purchase rows: one customer, amounts equal to the ids.
     t = dt.datetime(2024, 1, day, 12, 0, 0)
     return [(i, 1, t, t + dt.timedelta(days=late_days, minutes=5), float(i)) for i in ids]
 
