@@ -18,7 +18,7 @@ from sparkprep.operators.outliers import iqr_flag
 
 ACCURACY = 10_000
 # Distinct counts estimated below this are recounted exactly.
-EXACT_BELOW = 1_000
+EXACT_BELOW = 10_000
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
@@ -37,8 +37,13 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         rows, "column_name string, p double, count bigint, value double")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct present values per column; small cardinalities are exact."""
+def approx_distinct(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct present values per column; small cardinalities are exact.
+
+    The sketch (relative standard error ``rsd``) is one pass; columns it puts
+    below ``EXACT_BELOW`` are recounted exactly, which costs little because
+    partial aggregation shrinks each partition to its few distinct values.
+    """
     values = [present_value(df, c) for c in df.columns]
     est = df.agg(*[F.approx_count_distinct(v, rsd).alias(f"e{i}")
                    for i, v in enumerate(values)]).first()
