@@ -29,8 +29,8 @@ from sparkprep.models.features import FEATURES, LABEL, FeaturePlan, fit_feature_
 from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_map
 from sparkprep.operators.split import kfold
 
-ROWS_PER_FIT_PARTITION = 250_000
-MIN_FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 500_000
+MIN_FIT_PARTITIONS = 4
 MODEL_NAMES = ("random_forest", "logistic_regression", "svm")
 
 
