@@ -54,19 +54,25 @@ def _long_values(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    **kwargs) -> dict[str, list[float | None]]:
+                    sizes: dict[str, int] | None = None, **kwargs
+                    ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column over its present values.
 
     Returns ``{column: [value per prob]}``; an all-missing column gives Nones.
+    ``sizes`` (present values per column), when the caller already counted
+    them, saves the counting pass.
     """
-    res = exact_quantiles_by(df, [], columns, probs, **kwargs)
+    known = {(c,): n for c, n in sizes.items()} if sizes is not None else None
+    res = exact_quantiles_by(df, [], columns, probs, known_sizes=known, **kwargs)
     return {c: res.get((), {}).get(c, [None] * len(probs)) for c in columns}
 
 
 def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str],
                        probs: Sequence[float], *, accuracy: int = DEFAULT_ACCURACY,
                        direct_limit: int = DIRECT_LIMIT,
-                       bracket_limit: int = BRACKET_LIMIT) -> dict[tuple, dict[str, list]]:
+                       bracket_limit: int = BRACKET_LIMIT,
+                       known_sizes: dict[tuple, int] | None = None
+                       ) -> dict[tuple, dict[str, list]]:
     """Exact quantiles per group and column: ``{group tuple: {column: [values]}}``.
 
     Groups or columns without present values are absent from the result.
@@ -82,8 +88,12 @@ def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequen
     long = _long_values(df, group_cols, list(columns))
 
     # A cheap count first: most groups are small enough for the direct answer.
-    sizes = long.groupBy(*keys).agg(F.count(VALUE).alias("n")).collect()
-    if not sizes:
+    if known_sizes is not None:
+        largest = max(known_sizes.values(), default=0)
+    else:
+        sizes = long.groupBy(*keys).agg(F.count(VALUE).alias("n")).collect()
+        largest = max((r["n"] for r in sizes), default=0)
+    if largest == 0:
         return {}
     out: dict[tuple, dict[str, list]] = {}
 
@@ -91,7 +101,7 @@ def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequen
         group, column = key[:-1], key[-1]
         out.setdefault(group, {}).setdefault(column, [None] * len(probs))[qi] = value
 
-    if max(r["n"] for r in sizes) <= direct_limit:
+    if largest <= direct_limit:
         rows = long.groupBy(*keys).agg(F.percentile(VALUE, probs).alias("q")).collect()
         for r in rows:
             key = tuple(r[k] for k in keys)

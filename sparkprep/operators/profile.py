@@ -31,6 +31,8 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+CORRELATION_PAIRS_PER_PASS = 300
+
 FIXED_WIDTHS = {
     T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8,
     T.IntegerType: 4, T.FloatType: 4, T.DateType: 4, T.ShortType: 2, T.ByteType: 1,
@@ -160,7 +162,8 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None,
     """Per numeric column: moments plus exact quantiles at ``probs`` (key ``q``)."""
     columns = numeric_columns(df) if columns is None else columns
     stats = _moments(df, columns)
-    qs = exact_quantiles(df, columns, list(probs)) if columns else {}
+    qs = (exact_quantiles(df, columns, list(probs),
+                          sizes={c: stats[c]["count"] for c in columns}) if columns else {})
     for c in columns:
         stats[c]["q"] = qs[c]
     return stats
@@ -534,16 +537,20 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     columns = numeric_columns(df) if columns is None else columns
     spark = _spark(df)
     vals = {c: present_value(df, c, as_double=True) for c in columns}
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        x, y = vals[columns[i]], vals[columns[j]]
-        # regr_* skip rows where either side is null: pairwise deletion.
-        aggs += [F.regr_count(y, x).alias(f"n{i}_{j}"), F.regr_sxy(y, x).alias(f"xy{i}_{j}"),
-                 F.regr_sxx(y, x).alias(f"xx{i}_{j}"), F.regr_syy(y, x).alias(f"yy{i}_{j}")]
+    r: dict = {}
+    # Wide tables: the pairs grow with the square of the columns, so they are
+    # aggregated in batches, each one pass over the table.
+    for start in range(0, len(pairs), CORRELATION_PAIRS_PER_PASS):
+        aggs = []
+        for i, j in pairs[start:start + CORRELATION_PAIRS_PER_PASS]:
+            x, y = vals[columns[i]], vals[columns[j]]
+            # regr_* skip rows where either side is null: pairwise deletion.
+            aggs += [F.regr_count(y, x).alias(f"n{i}_{j}"), F.regr_sxy(y, x).alias(f"xy{i}_{j}"),
+                     F.regr_sxx(y, x).alias(f"xx{i}_{j}"), F.regr_syy(y, x).alias(f"yy{i}_{j}")]
+        r.update(df.agg(*aggs).first().asDict())
     rows = []
-    if aggs:
-        r = df.agg(*aggs).first()
+    if pairs:
         for i, j in pairs:
             n, sxy, sxx, syy = (r[f"n{i}_{j}"], r[f"xy{i}_{j}"], r[f"xx{i}_{j}"],
                                 r[f"yy{i}_{j}"])
