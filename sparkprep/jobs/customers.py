@@ -369,3 +369,21 @@ SELECT c.customer_id, count(p.purchase_id)::BIGINT AS purchase_count,
        coalesce(sum(p.quantity), 0)::BIGINT AS total_quantity,
        min(p.event_ts) AS first_purchase_at, max(p.event_ts) AS last_purchase_at
 FROM c LEFT JOIN p ON p.customer_id = c.customer_id GROUP BY c.customer_id"""
+
+
+def customer_category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share (percent of non-null rows) of every value of region, gender, education."""
+    df = customers(spark, tables_dir)
+    parts = [profile.value_counts(df, c).select(F.lit(c).alias("column_name"),
+                                                col(c).alias("value"), "count", "percentage")
+             for c in CATEGORIES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+CUSTOMER_CATEGORY_SHARES_SQL = sq.union_all([
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS count, "
+    f"100.0 * count(*) / sum(count(*)) OVER () AS percentage FROM {TABLE} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORIES])

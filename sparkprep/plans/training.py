@@ -143,7 +143,7 @@ def save_model(model: FittedModel, path: str) -> None:
     """Save the pipeline and its description to a folder, overwriting."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
     from pyspark.sql import SparkSession
-    session = SparkSession.getActiveSession()
+    session = SparkSession.builder.getOrCreate()
     meta = json.dumps(model.describe(), default=str)
     session.createDataFrame([(meta,)], "value string").coalesce(1) \
            .write.mode("overwrite").text(f"{path}/description")
@@ -152,7 +152,7 @@ def save_model(model: FittedModel, path: str) -> None:
 def load_model(path: str) -> FittedModel:
     """Load a model saved by :func:`save_model`."""
     from pyspark.sql import SparkSession
-    session = SparkSession.getActiveSession()
+    session = SparkSession.builder.getOrCreate()
     pipeline = PipelineModel.load(f"{path}/pipeline")
     meta = json.loads(session.read.text(f"{path}/description").first()["value"])
     plan = FeaturePlan(numeric=[], medians={}, categorical={}, label=meta["label"],
