@@ -199,7 +199,7 @@ def grid_search(train: DataFrame, task: str, numeric, categorical, label,
         distinct.setdefault(key, len(distinct))
     specs = [dict(name="random_forest", **dict(k)) for k in distinct]
     scores = tr.cross_validate(train, specs, task, numeric, categorical, label,
-                               folds=folds, seed=SEED, parallelism=8)
+                               folds=folds, seed=SEED, parallelism=16)
     means = []
     for s in settings:
         key = tuple(sorted(effective_params(*s).items(), key=lambda kv: kv[0]))

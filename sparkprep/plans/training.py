@@ -187,7 +187,7 @@ def _score(pred: DataFrame, task: str) -> float:
 
 def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list[str],
                    categorical: list[str], label: str, folds: int = 5, seed: int = 42,
-                   parallelism: int = 4) -> list[list[float]]:
+                   parallelism: int = 8) -> list[list[float]]:
     """Score every spec on the same folds; returns one list of fold scores per spec.
 
     Accuracy for classification (stratified folds), negated MSE for regression.
