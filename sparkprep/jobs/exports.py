@@ -8,16 +8,20 @@ from sparkprep.functions.columns import col
 from sparkprep.plans.preprocess import preprocess_table
 from sparkprep.session import output_dir
 from sparkprep.sources.csv_text import parse_lines
-from sparkprep.sources.tables import read_table
+from sparkprep.sources.tables import read_table, write_table
 
 TABLE = "csv_lines"
 
 
 def ingest_export(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
-    """Parse export lines into a typed table; malformed lines go to ``output/quarantine``."""
+    """Parse export lines into a typed table; malformed lines go to ``output/quarantine``.
+
+    The typed rows are written to ``output/rows`` and returned read back, so
+    later passes (statistics, filters) scan Parquet instead of re-parsing text.
+    """
     parsed = parse_lines(lines)
     parsed.quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
-    return parsed.rows
+    return write_table(parsed.rows, f"{output}/rows")
 
 
 def ingest_customer_csv(spark: SparkSession, tables_dir: str,
