@@ -64,8 +64,9 @@ def _cut_keys(keyed: DataFrame, cuts: dict, total: int) -> dict:
     """
     spark = keyed.sparkSession
     slim = keyed.select(CLASS, H1, H2, ROW_ID)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                math.ceil(total / ROWS_PER_RANGE), 1)
+    # Ranges of about ROWS_PER_RANGE slim rows each: enough tasks at scale,
+    # and no crowd of empty tasks on a small table.
+    parts = max(1, math.ceil(total / ROWS_PER_RANGE))
     ranged = (slim.repartitionByRange(parts, CLASS, H1, H2, ROW_ID)
                   .sortWithinPartitions(CLASS, H1, H2, ROW_ID)
                   .checkpoint(eager=True))

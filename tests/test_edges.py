@@ -184,3 +184,23 @@ def test_quality_issue_messages(spark):
 def test_validate_empty_when_clean(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "a long, b string")
     assert profile.validate_dataset(df).count() == 0
+
+
+def test_split_across_many_ranges(spark, monkeypatch):
+    import sparkprep.operators.split as split_mod
+    monkeypatch.setattr(split_mod, "ROWS_PER_RANGE", 50)
+    rows = [(i, i % 5 == 0) for i in range(997)] + [(3, False)] * 200
+    df = spark.createDataFrame(rows, "id long, flag boolean")
+    out = train_test_split(df, 0.2, 42, stratify="flag")
+    counts = {(r.flag, r.split): r["count"] for r in out.groupBy("flag", "split").count().collect()}
+    n_true = sum(1 for _, f in rows if f)
+    n_false = len(rows) - n_true
+    assert counts[(True, "test")] + counts[(False, "test")] == math.ceil(0.2 * len(rows))
+    assert counts[(True, "test")] in (math.floor(0.2 * n_true), math.ceil(0.2 * n_true))
+    assert counts[(True, "train")] + counts[(True, "test")] == n_true
+    assert counts[(False, "train")] + counts[(False, "test")] == n_false
+    sizes = {}
+    for r in kfold(df, 5, 7, stratify="flag").groupBy("flag", "fold").count().collect():
+        sizes.setdefault(r.flag, []).append(r["count"])
+    for s in sizes.values():
+        assert len(s) == 5 and max(s) - min(s) <= 1
