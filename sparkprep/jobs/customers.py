@@ -34,6 +34,7 @@ CLASS_HIST_COLUMNS = ["age", "income", "spending_score", "num_purchases"]
 
 
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers table as stored."""
     return read_table(spark, tables_dir, TABLE)
 
 

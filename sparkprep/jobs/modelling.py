@@ -38,11 +38,13 @@ GRID_MIN_LEAF = (1, 2, 4)
 
 
 def classification_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profiles with a ``split`` column: stratified 80/20 on the high-value label, seed 42."""
     df = read_table(spark, tables_dir, TABLE)
     return train_test_split(df, TEST_SIZE, SEED, stratify=LABEL)
 
 
 def regression_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles with a spending score, with a ``split`` column: random 80/20, seed 42."""
     df = read_table(spark, tables_dir, TABLE)
     df = df.where(present_value(df, TARGET).isNotNull())
     return train_test_split(df, TEST_SIZE, SEED)

@@ -33,6 +33,7 @@ FILTER_COLUMNS = ["amount", "quantity"]
 
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchases table as stored."""
     return read_table(spark, tables_dir, TABLE)
 
 
