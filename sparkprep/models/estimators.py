@@ -46,7 +46,7 @@ def logistic_regression(n_rows: int, c: float = 1.0, max_iter: int = 1000,
                         features: str = FEATURES) -> LogisticRegression:
     return LogisticRegression(featuresCol=features, labelCol=LABEL, maxIter=max_iter,
                               regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0,
-                              standardization=False, fitIntercept=True, tol=1e-8)
+                              standardization=False, fitIntercept=True, tol=1e-6)
 
 
 def linear_regression(features: str = FEATURES) -> LinearRegression:

@@ -25,19 +25,14 @@ def _pairs():
 @pytest.mark.parametrize("module,job,sql", _pairs(), ids=[p[1] for p in _pairs()])
 def test_job_matches_sql(spark, sf001, module, job, sql):
     mod = importlib.import_module(module)
-    if job == "latest_customer_snapshot":
-        result = getattr(mod, job)(spark, sf001, output=None)
-    else:
-        result = getattr(mod, job)(spark, sf001)
-    assert compare(result, sf001, getattr(mod, sql)) is None
+    assert compare(getattr(mod, job)(spark, sf001), sf001, getattr(mod, sql)) is None
 
 
-@pytest.mark.parametrize("job", ["purchase_describe", "fill_purchase_medians", "purchase_iqr_filter",
-                                 "dedupe_purchases", "purchase_quality_report"])
-def test_purchase_jobs_on_odd_tables(spark, data_root, job):
+@pytest.mark.parametrize("module,job,sql", _pairs(), ids=[p[1] for p in _pairs()])
+def test_job_matches_sql_on_odd_tables(spark, data_root, module, job, sql):
     import os
-    mod = importlib.import_module("sparkprep.jobs.purchases")
     odd = os.path.join(data_root, "odd")
     if not os.path.exists(odd):
         pytest.skip("no odd tables")
-    assert compare(getattr(mod, job)(spark, odd), odd, getattr(mod, job.upper() + "_SQL")) is None
+    mod = importlib.import_module(module)
+    assert compare(getattr(mod, job)(spark, odd), odd, getattr(mod, sql)) is None
