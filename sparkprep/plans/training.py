@@ -31,6 +31,8 @@ from sparkprep.operators.split import kfold
 
 ROWS_PER_FIT_PARTITION = 500_000
 MIN_FIT_PARTITIONS = 4
+# Cross-validation runs many fits at once; measured faster with more, smaller tasks.
+MIN_CV_PARTITIONS = 8
 MODEL_NAMES = ("random_forest", "logistic_regression", "svm")
 
 
@@ -51,11 +53,11 @@ class FittedModel:
                 "fitted_at": self.fitted_at}
 
 
-def fit_order(df: DataFrame) -> DataFrame:
+def fit_order(df: DataFrame, min_parts: int = MIN_FIT_PARTITIONS) -> DataFrame:
     """A deterministic partitioning and row order for a fit (content-hash based)."""
     n = df.count()
     # A function of the row count only, so the fit is the same on any cluster.
-    parts = max(MIN_FIT_PARTITIONS, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    parts = max(min_parts, math.ceil(n / ROWS_PER_FIT_PARTITION))
     h = F.xxhash64(*[col(c) for c in df.columns])
     return (df.withColumn("__order", h).repartition(parts, "__order")
               .sortWithinPartitions("__order", *[col(c) for c in df.columns
@@ -202,7 +204,7 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
         assigned.count()
         def prepare(f):
             fit_rows = fit_order(assigned.where(F.col("__fold") != f).drop("__fold")
-                                 .where(col(label).isNotNull()))
+                                 .where(col(label).isNotNull()), MIN_CV_PARTITIONS)
             plan = fit_feature_plan(fit_rows, numeric, categorical, label=label,
                                     classification=task == "classification")
             stages = PipelineModel(plan.stages())
