@@ -204,3 +204,22 @@ def test_split_across_many_ranges(spark, monkeypatch):
         sizes.setdefault(r.flag, []).append(r["count"])
     for s in sizes.values():
         assert len(s) == 5 and max(s) - min(s) <= 1
+
+
+def test_report_jobs_do_not_grow_with_columns(spark):
+    from pyspark.sql import functions as F
+
+    def jobs_for(width: int) -> int:
+        sc = spark.sparkContext
+        df = spark.range(200).select(
+            *[(F.col("id") * (i + 1) % 7).cast("double").alias(f"x{i}") for i in range(width)],
+            *[(F.col("id") % (i + 2)).cast("string").alias(f"s{i}") for i in range(width)])
+        group = f"width-{width}"
+        sc.setJobGroup(group, group)
+        try:
+            profile.quality_report(df).collect()
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        return len(sc.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(3) == jobs_for(30)
