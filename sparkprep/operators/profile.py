@@ -140,10 +140,15 @@ def duplicate_stats(df: DataFrame, id_column: str | None = None) -> DataFrame:
 
 # ----------------------------------------------------------- numeric columns
 
-def _moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:
-    if not columns:
+def _moments(df: DataFrame, columns: list[str], missing_out: dict | None = None
+             ) -> dict[str, dict]:
+    """Per-column moments in one aggregate; with ``missing_out`` the same pass also
+    fills in the row count and every column's missing count."""
+    if not columns and missing_out is None:
         return {}
     aggs = [F.count(F.lit(1)).alias("__n")]
+    if missing_out is not None:
+        aggs += [F.count_if(is_missing(df, c)).alias(f"mis{i}") for i, c in enumerate(df.columns)]
     for i, c in enumerate(columns):
         v = present_value(df, c, as_double=True)
         aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"a{i}"),
@@ -151,6 +156,9 @@ def _moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:
                  F.max(v).alias(f"hi{i}"), F.count_if(v == 0).alias(f"z{i}"),
                  F.count_if(v < 0).alias(f"neg{i}")]
     row = df.agg(*aggs).first()
+    if missing_out is not None:
+        missing_out["n"] = row["__n"]
+        missing_out["missing"] = [row[f"mis{i}"] for i in range(len(df.columns))]
     return {c: {"n": row["__n"], "count": row[f"c{i}"], "mean": row[f"a{i}"],
                 "std": _nan_to_none(row[f"s{i}"]), "min": row[f"lo{i}"], "max": row[f"hi{i}"],
                 "zeros": row[f"z{i}"], "negative_values": row[f"neg{i}"]}
@@ -158,10 +166,10 @@ def _moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:
 
 
 def numeric_summary(df: DataFrame, columns: list[str] | None = None,
-                    probs: tuple = (0.5,)) -> dict[str, dict]:
+                    probs: tuple = (0.5,), missing_out: dict | None = None) -> dict[str, dict]:
     """Per numeric column: moments plus exact quantiles at ``probs`` (key ``q``)."""
     columns = numeric_columns(df) if columns is None else columns
-    stats = _moments(df, columns)
+    stats = _moments(df, columns, missing_out)
     qs = (exact_quantiles(df, columns, list(probs),
                           sizes={c: stats[c]["count"] for c in columns}) if columns else {})
     for c in columns:
@@ -346,10 +354,11 @@ def quality_report(df: DataFrame) -> DataFrame:
     is '' for table-level rows.  Three distributed passes feed it: the wide
     per-column aggregate, the value counts, and the duplicate count.
     """
-    missing = _missing_row(df)
-    n = missing["n"]
     num_cols, str_cols = numeric_columns(df), string_columns(df)
-    numeric = numeric_summary(df, num_cols) if num_cols else {}
+    missing: dict = {}
+    # Moments and missing counts share one pass over the table.
+    numeric = numeric_summary(df, num_cols, missing_out=missing)
+    n = missing["n"]
     categorical = categorical_summary(df, str_cols)
     dups = duplicate_counts(df)
     rows: list[tuple] = []
@@ -620,10 +629,10 @@ def data_profile(df: DataFrame, key: str, bins: int = 20, top: int = 10) -> Data
 
 def exploration_summary(df: DataFrame, label: str, threshold: float = 0.3) -> DataFrame:
     """Headline figures: missing cells, duplicates, issue count, label balance, correlated pairs."""
-    missing = _missing_row(df)
-    n = missing["n"]
     num_cols = numeric_columns(df)
-    numeric = _moments(df, num_cols)
+    missing: dict = {}
+    numeric = _moments(df, num_cols, missing_out=missing)
+    n = missing["n"]
     categorical = categorical_summary(df)
     issues = quality_issues_from(numeric, categorical, n)
     d = duplicate_counts(df)
