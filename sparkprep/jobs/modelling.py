@@ -101,11 +101,7 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str, top: int = 1
     """The ten largest impurity importances of the high-value forest, by feature name."""
     split = classification_split(spark, tables_dir)
     model = fit_classifier(_part(split, "train"), "random_forest")
-    forest = model.pipeline.stages[-1]
-    names = model.plan.feature_names()
-    values = forest.featureImportances.toArray().tolist()
-    ranked = sorted(zip(names, values), key=lambda t: (-t[1], t[0]))[:top]
-    rows = [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]
+    rows = [(i + 1, n, v) for i, (n, v) in enumerate(tr.feature_importance(model, top))]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 

@@ -12,6 +12,7 @@ whatever the input's partitioning.
 from __future__ import annotations
 
 import json
+import logging
 import math
 import statistics
 import time
@@ -164,6 +165,20 @@ def load_model(path: str) -> FittedModel:
                        meta.get("train_rows", 0), meta.get("fitted_at", ""))
 
 
+def feature_importance(model: FittedModel, top_n: int = 10) -> list[tuple[str, float]]:
+    """The ``top_n`` impurity importances of a tree model, by importance then name.
+
+    Models without importances (linear, kernel) give an empty list and a warning.
+    """
+    last = model.pipeline.stages[-1]
+    if not hasattr(last, "featureImportances"):
+        logging.getLogger(__name__).warning("model %s has no feature importances", model.name)
+        return []
+    values = last.featureImportances.toArray().tolist()
+    ranked = sorted(zip(model.plan.feature_names(), values), key=lambda t: (-t[1], t[0]))
+    return [(n, float(v)) for n, v in ranked[:top_n]]
+
+
 # --------------------------------------------------------------- evaluation
 
 def accuracy_of(pred: DataFrame, label: str) -> float:
