@@ -31,9 +31,9 @@ from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_
 from sparkprep.operators.split import kfold
 
 ROWS_PER_FIT_PARTITION = 500_000
+# Small tables: forests pay one job per tree level, so a few partitions beat many
+# (measured with single fits and with eight concurrent fits).
 MIN_FIT_PARTITIONS = 4
-# Cross-validation runs many fits at once; measured faster with more, smaller tasks.
-MIN_CV_PARTITIONS = 8
 MODEL_NAMES = ("random_forest", "logistic_regression", "svm")
 
 
@@ -219,7 +219,7 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
         assigned.count()
         def prepare(f):
             fit_rows = fit_order(assigned.where(F.col("__fold") != f).drop("__fold")
-                                 .where(col(label).isNotNull()), MIN_CV_PARTITIONS)
+                                 .where(col(label).isNotNull()))
             plan = fit_feature_plan(fit_rows, numeric, categorical, label=label,
                                     classification=task == "classification")
             stages = PipelineModel(plan.stages())
