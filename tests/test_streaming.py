@@ -59,3 +59,23 @@ def test_quality_counts_match_batch(spark, workdir):
     assert res["customer_id"] == (4, 1)
     assert res["amount"] == (4, 1)
     assert res["*"] == (4, 1)
+
+
+def test_csv_ingest_processes_each_file_once(spark, workdir):
+    from sparkprep.streaming.csv_files import ingest_files
+    landing, ckpt, out = (os.path.join(workdir, p) for p in ("landing", "ckpt", "out"))
+    os.makedirs(landing)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    # Made-up export files: a quoted comma, a missing token and one malformed line.
+    with open(os.path.join(landing, "a.csv"), "w") as fh:
+        fh.write('id,name\n1,"x, y"\n2,NA\n3,too,many\n')
+    first = ingest_files(spark, landing, schema, ckpt, out)
+    assert sorted((r.file_name, r.line_no, r.id, r.name) for r in first.collect()) == [
+        ("a.csv", 2, 1, "x, y"), ("a.csv", 3, 2, None)]
+    with open(os.path.join(landing, "b.csv"), "w") as fh:
+        fh.write("id,name\n4,z\n")
+    second = ingest_files(spark, landing, schema, ckpt, out)
+    assert sorted((r.file_name, r.line_no) for r in second.collect()) == [
+        ("a.csv", 2), ("a.csv", 3), ("b.csv", 2)]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.file_name, r.line_no) for r in quarantined] == [("a.csv", 4)]
