@@ -10,7 +10,7 @@ from sparkprep.functions.missing import present_value
 from sparkprep.jobs import sql_text as sq
 from sparkprep.operators import clean, dates, encoding, outliers, profile, scaling
 from sparkprep.plans.reports import write_report
-from sparkprep.session import output_dir, source_output_dir
+from sparkprep.session import source_output_dir
 from sparkprep.sources.csv_files import read_csv, write_csv
 from sparkprep.sources.snapshots import merge_snapshot
 from sparkprep.sources.tables import read_table, write_table
@@ -44,7 +44,8 @@ def customer_quality_report(spark: SparkSession, tables_dir: str,
                             output: str | None = None) -> DataFrame:
     """Full quality report; each section is also written as JSON under ``output``."""
     report = profile.quality_report(customers(spark, tables_dir))
-    return write_report(report, output or output_dir(spark, "customer_quality_report"))
+    return write_report(report, output or source_output_dir(spark, "customer_quality_report",
+                                                            tables_dir))
 
 
 CUSTOMER_QUALITY_REPORT_SQL = sq.quality_report_sql(TABLE, COLUMNS)
@@ -158,7 +159,8 @@ def clean_customer_profiles(spark: SparkSession, tables_dir: str,
                             output: str | None = None) -> DataFrame:
     """Drop exact duplicate rows, fill numeric gaps with medians of the rest; written."""
     cleaned = clean.clean_dataset(customers(spark, tables_dir))
-    return write_table(cleaned, output or output_dir(spark, "clean_customer_profiles"))
+    return write_table(cleaned, output or source_output_dir(spark, "clean_customer_profiles",
+                                                            tables_dir))
 
 
 CLEAN_CUSTOMER_PROFILES_SQL = (
@@ -342,7 +344,7 @@ def export_customer_csv(spark: SparkSession, tables_dir: str,
                         output: str | None = None) -> DataFrame:
     """Write the profiles as headed CSV, replacing the folder; return them read back."""
     df = customers(spark, tables_dir)
-    path = output or output_dir(spark, "export_customer_csv")
+    path = output or source_output_dir(spark, "export_customer_csv", tables_dir)
     write_csv(df, path)
     return read_csv(spark, path, df.schema)
 

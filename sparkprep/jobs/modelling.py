@@ -17,7 +17,7 @@ from sparkprep.functions.missing import present_value
 from sparkprep.operators.metrics import holdout_comparison, regression_metrics
 from sparkprep.operators.split import train_test_split
 from sparkprep.plans import training as tr
-from sparkprep.session import output_dir
+from sparkprep.session import source_output_dir
 from sparkprep.sources.tables import read_table
 
 TABLE = "customer_profiles"
@@ -214,7 +214,8 @@ def tune_forest_grid(spark: SparkSession, tables_dir: str, output: str | None =
     train = _train_rows(spark, tables_dir)
     rows, best = grid_search(train, "classification", MEASURES, CATEGORIES, LABEL)
     model = fit_classifier(train, "random_forest", **best)
-    tr.save_model(model, output or output_dir(spark, "tune_forest_grid/best_model"))
+    tr.save_model(model, output or source_output_dir(spark, "tune_forest_grid/best_model",
+                                                     tables_dir))
     return spark.createDataFrame(rows, "num_trees int, max_depth int, min_samples_split int, "
                                        "min_samples_leaf int, cv_mean double, is_best boolean")
 
@@ -225,21 +226,23 @@ def tune_forest_regressor_grid(spark: SparkSession, tables_dir: str,
     train = _part(regression_split(spark, tables_dir), "train")
     rows, best = grid_search(train, "regression", REG_FEATURES, CATEGORIES, TARGET)
     model = fit_regressor(train, "random_forest", **best)
-    tr.save_model(model, output or output_dir(spark, "tune_forest_regressor_grid/best_model"))
+    tr.save_model(model, output or source_output_dir(
+        spark, "tune_forest_regressor_grid/best_model", tables_dir))
     return spark.createDataFrame(rows, "num_trees int, max_depth int, min_samples_split int, "
                                        "min_samples_leaf int, cv_mean double, is_best boolean")
 
 
 # ---------------------------------------------------- persistence and reports
 
-def saved_model_path(spark: SparkSession) -> str:
-    return output_dir(spark, "high_value_model")
+def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Default folder of the high-value model fitted on the tables in ``tables_dir``."""
+    return source_output_dir(spark, "high_value_model", tables_dir)
 
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str,
                           path: str | None = None) -> DataFrame:
     """Fit, save (overwriting), load back and score every profile with both models."""
-    path = path or saved_model_path(spark)
+    path = path or saved_model_path(spark, tables_dir)
     split = classification_split(spark, tables_dir)
     model = fit_classifier(_part(split, "train"), "random_forest")
     tr.save_model(model, path)
@@ -267,7 +270,7 @@ def _load_or_train(spark: SparkSession, tables_dir: str, path: str) -> tr.Fitted
 def score_customers_saved_model(spark: SparkSession, tables_dir: str,
                                 path: str | None = None) -> DataFrame:
     """Score every profile with the saved model; labels in their original values."""
-    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark))
+    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark, tables_dir))
     return tr.predict(model, read_table(spark, tables_dir, TABLE), keep=ROW_ID)
 
 
@@ -289,14 +292,14 @@ def evaluate_model(model: tr.FittedModel, test: DataFrame) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, tables_dir: str,
                          path: str | None = None) -> DataFrame:
     """Score the stratified holdout with the saved model and report its metrics."""
-    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark))
+    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark, tables_dir))
     test = _part(classification_split(spark, tables_dir), "test")
     return evaluate_model(model, test)
 
 
 def model_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Name, fit time, test rows, feature count, parameters and holdout metrics."""
-    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark))
+    model = _load_or_train(spark, tables_dir, path or saved_model_path(spark, tables_dir))
     test = _part(classification_split(spark, tables_dir), "test")
     metrics = evaluate_model(model, test).where(F.col("class").isNull()) \
         .select("metric", "value").collect()
@@ -334,4 +337,4 @@ def train_customer_models(spark: SparkSession, tables_dir: str,
     from sparkprep.plans.workflow import training_run
     split = classification_split(spark, tables_dir)
     return training_run(split, MEASURES, CATEGORIES, LABEL,
-                        output or output_dir(spark, "train_customer_models"))
+                        output or source_output_dir(spark, "train_customer_models", tables_dir))

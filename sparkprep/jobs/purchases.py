@@ -14,7 +14,7 @@ from sparkprep.operators import clean, dates, outliers, profile
 from sparkprep.operators.approx import (approx_distinct, approx_fill_median,
                                         approx_outliers, approx_quantiles)
 from sparkprep.plans.preprocess import preprocess_table
-from sparkprep.session import output_dir
+from sparkprep.session import source_output_dir
 from sparkprep.sources.tables import read_table
 
 TABLE = "purchases"
@@ -118,7 +118,8 @@ def purchase_quality_report(spark: SparkSession, tables_dir: str,
     """The full quality report, each section also written as JSON under ``output``."""
     from sparkprep.plans.reports import write_report
     report = profile.quality_report(purchases(spark, tables_dir))
-    return write_report(report, output or output_dir(spark, "purchase_quality_report"))
+    out = output or source_output_dir(spark, "purchase_quality_report", tables_dir)
+    return write_report(report, out)
 
 
 PURCHASE_QUALITY_REPORT_SQL = sq.quality_report_sql(TABLE, COLUMNS)
@@ -271,7 +272,8 @@ def preprocess_purchases(spark: SparkSession, tables_dir: str,
     """Median fill, IQR filter on amount and quantity, z-scores, date parts; written."""
     return preprocess_table(purchases(spark, tables_dir), measures=MEASURES,
                             outlier_columns=FILTER_COLUMNS, date_column="date",
-                            output=output or output_dir(spark, "preprocess_purchases"),
+                            output=output or source_output_dir(spark, "preprocess_purchases",
+                                                               tables_dir),
                             fmt="parquet")
 
 
