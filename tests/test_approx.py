@@ -34,3 +34,26 @@ def test_approx_distinct_exact_when_small(spark, sf001):
             assert got[c] == n
         else:
             assert abs(got[c] - n) <= 0.05 * n
+
+
+def test_approx_median_fill_within_rank_tolerance(spark, sf001):
+    from sparkprep.operators.approx import approx_fill_median
+    df = read_table(spark, sf001, "purchases")
+    filled = approx_fill_median(df)
+    pdf = df.toPandas()
+    out = filled.toPandas()
+    for c in ["customer_id", "amount", "quantity", "discount"]:
+        raw = pdf[c].astype(float)
+        missing = raw.isna()
+        if not missing.any():
+            continue
+        v = np.sort(raw[~missing].to_numpy())
+        fill = out[c][missing.to_numpy()].iloc[0]
+        assert (out[c][missing.to_numpy()] == fill).all()
+        lo = np.searchsorted(v, fill, side="left")
+        hi = np.searchsorted(v, fill, side="right") - 1
+        median_rank = (len(v) - 1) / 2
+        nearest = min(max(median_rank, lo), hi)
+        assert abs(nearest - median_rank) <= 0.001 * len(v)
+        assert np.array_equal(out[c][~missing.to_numpy()].to_numpy(dtype=float),
+                              raw[~missing].to_numpy())
