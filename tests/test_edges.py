@@ -223,3 +223,11 @@ def test_report_jobs_do_not_grow_with_columns(spark):
         return len(sc.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(3) == jobs_for(30)
+
+
+def test_infer_tasks_caps_and_text(spark):
+    rows = [(i, i % 10, float(i % 3) if i % 4 else float("nan"), f"t{i % 50}") for i in range(200)]
+    df = spark.createDataFrame(rows, "many long, ten long, three double, text string")
+    got = {r.column_name: (r.distinct_values, r.task) for r in profile.infer_tasks(df).collect()}
+    assert got == {"many": (11, "regression"), "ten": (10, "classification"),
+                   "three": (3, "classification"), "text": (11, "classification")}
