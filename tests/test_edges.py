@@ -231,3 +231,16 @@ def test_infer_tasks_caps_and_text(spark):
     got = {r.column_name: (r.distinct_values, r.task) for r in profile.infer_tasks(df).collect()}
     assert got == {"many": (11, "regression"), "ten": (10, "classification"),
                    "three": (3, "classification"), "text": (11, "classification")}
+
+
+def test_report_sections_written_as_json(spark, workdir):
+    import os
+
+    from sparkprep.plans.reports import write_report
+    df = spark.createDataFrame([(1.0, "a"), (None, "a"), (3.0, "b")], "x double, s string")
+    report = write_report(profile.quality_report(df), f"{workdir}/report")
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    written = {d.split("=", 1)[1] for d in os.listdir(f"{workdir}/report") if "=" in d}
+    assert written == sections
+    back = spark.read.json(f"{workdir}/report")
+    assert back.count() == report.count()
