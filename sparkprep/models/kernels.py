@@ -114,14 +114,15 @@ class LinearScorer:
 
 def fit_epsilon_svr(train: DataFrame, columns: list[str], label: str, c: float = 1.0,
                     epsilon: float = 0.1, iterations: int = 80, step: float = 1.0,
-                    features: str = RFF_FEATURES) -> LinearScorer:
+                    features: str = RFF_FEATURES, patience: int = 15) -> LinearScorer:
     """Minimize ``0.5 |w|^2 + C * sum(max(0, |y - w.z - b| - epsilon))``.
 
     Each step is one distributed aggregate: rows are grouped by the sign of
     their subgradient and ``Summarizer`` sums their feature vectors, so only
     two vectors of length D come back.  The weights enter the plan as one
     array literal, so every step reuses the same compiled code.  Steps use
-    Adam moments on the mean-normalized objective; the best iterate seen is kept.
+    Adam moments on the mean-normalized objective; the best iterate seen is kept,
+    and the search stops after ``patience`` steps without a gain of 0.01%.
     """
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.stat import Summarizer
@@ -137,7 +138,7 @@ def fit_epsilon_svr(train: DataFrame, columns: list[str], label: str, c: float =
     m1 = np.zeros(dim + 1)
     m2 = np.zeros(dim + 1)
     beta1, beta2 = 0.9, 0.999
-    best = (math.inf, w.copy(), b)
+    best, best_step = (math.inf, w.copy(), b), 0
     lam = 1.0 / (c * n)  # the same optimum as the C-weighted sum, divided by C * n
     for t in range(1, iterations + 1):
         weights = F.array(*[F.lit(float(x)) for x in w])
@@ -159,8 +160,10 @@ def fit_epsilon_svr(train: DataFrame, columns: list[str], label: str, c: float =
                 g += row["s"] * row["g"].toArray()
                 gb += row["s"] * row["k"]
         objective = 0.5 * lam * float(w @ w) + loss / n
-        if objective < best[0]:
-            best = (objective, w.copy(), b)
+        if objective < best[0] * (1 - 1e-4):
+            best, best_step = (objective, w.copy(), b), t
+        elif t - best_step >= patience:
+            break
         grad = np.concatenate([lam * w - g / n, [-gb / n]])
         m1 = beta1 * m1 + (1 - beta1) * grad
         m2 = beta2 * m2 + (1 - beta2) * grad * grad
