@@ -22,7 +22,7 @@ from sparkprep.llm.words import CODES, mix, text_bytes
 from sparkprep.sources.tables import read_table
 
 TRIGGER_BYTES = 16
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 SEGMENT_BYTES = 1 << 20
 SHIP_SEGMENTS = 4
 

@@ -18,9 +18,10 @@ from sparkprep.llm.removal import remove_spans
 from sparkprep.llm.words import ngrams, range_fingerprints, text_bytes, word_bounds
 from sparkprep.sources.tables import read_table
 
-MINIMISER_WORDS = 4
-BUCKET_BYTES = 8 << 20
+MINIMISER_WORDS = 3
+BUCKET_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
+SHIP_SLICES = 2
 
 
 def slices(offsets: np.ndarray, size: int):
@@ -69,16 +70,15 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
                 row = np.repeat(np.arange(lo, hi), np.diff(row_words))
                 words = range_fingerprints(text, starts, ends)
                 first, last, minimiser = super_kmers(words, row, window)
-                if not len(first):
-                    continue
                 begin, stop, raw = starts[first], ends[last + window - 1], text.tobytes()
                 parts.append(pa.table({
                     "bucket": (minimiser % np.uint64(buckets)).astype(np.int64),
                     "doc_id": ids[row[first]], "at": first - row_words[row[first] - lo],
                     "text": pa.array([raw[a:b] for a, b in zip(begin.tolist(), stop.tolist())],
                                      pa.large_binary())}))
-            if parts:
-                yield from _ship(pa.concat_tables(parts))
+                if len(parts) == SHIP_SLICES or hi == len(ids):
+                    yield _ship(pa.concat_tables(parts))
+                    parts = []
 
     def _ship(table):
         # Of equal strings in this batch, only the smallest document's has to meet the others;
@@ -87,22 +87,22 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
         ids, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
         codes = text.dictionary_encode().indices.to_numpy()
         order = np.lexsort((at, ids, codes))
-        head = np.append(True, codes[order][1:] != codes[order][:-1])
+        head = np.append(True, codes[order][1:] != codes[order][:-1])[:len(ids)]
         smallest = ids[order][head][np.cumsum(head) - 1]
         known = order[ids[order] > smallest]
         keep = np.ones(len(ids), bool)
         keep[known] = False
         rest = table.filter(pa.array(keep)).sort_by("bucket")
         key = rest["bucket"].to_numpy()
-        edge = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
+        edge = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)]), len(key))
         rows = [(int(key[a]), pack(rest.slice(a, b - a).drop_columns("bucket")))
                 for a, b in zip(edge[:-1], edge[1:])]
         if len(known):
             rows.append((-1 - int(ids[known[0]]) % buckets,
                          pack(table.take(pa.array(known)).drop_columns("bucket"))))
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                          pa.array([r[1] for r in rows], pa.binary())],
-                                         ["bucket", "payload"])
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
+                                           pa.array([r[1] for r in rows], pa.binary())],
+                                          ["bucket", "payload"])
 
     def count(key, table):
         found = pa.concat_tables([unpack(p.as_py()) for p in table["payload"]])
