@@ -153,7 +153,7 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, width: int) ->
         rest = table.filter(pa.array(keep)).sort_by("bucket")
         key = rest["bucket"].to_numpy()
         edge = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
-        rows = [(int(key[a]), pack(rest.slice(a, b - a).drop_columns("bucket")))
+        rows = [(int(key[a]), pack(rest.slice(a, b - a).drop_columns("bucket"), level=7))
                 for a, b in zip(edge[:-1], edge[1:])]
         if len(known):
             rows.append((-1 - int(ids[known[0]]) % buckets,
