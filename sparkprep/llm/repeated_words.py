@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm.packing import bucket_count, pack, unpack
 from sparkprep.llm.removal import remove_spans
-from sparkprep.llm.words import ngrams, range_fingerprints, text_bytes, word_bounds
+from sparkprep.llm.words import ngrams, range_fingerprints, slices, text_bytes, word_bounds
 from sparkprep.sources.tables import read_table
 
 MINIMISER_WORDS = 3
@@ -24,15 +24,6 @@ SLICE_BYTES = 2 << 20
 SHIP_SLICES = 2
 
 
-def slices(offsets: np.ndarray, size: int):
-    """Row ranges of about ``size`` bytes each; a longer row is a range of its own."""
-    lo = 0
-    while lo < len(offsets) - 1:
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
-        yield lo, hi
-        lo = hi
-
-
 def super_kmers(words: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """First and last window start of each run of windows sharing a minimiser, and that minimiser."""
     m = min(MINIMISER_WORDS, window)

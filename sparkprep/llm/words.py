@@ -18,6 +18,10 @@ IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
+# For matching that ignores punctuation: letters, digits and all bytes beyond ASCII.
+IN_PLAIN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = h ^ (h >> np.uint64(31))
@@ -59,9 +63,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each row's first word (one more at the end)."""
-    inside = IN_WORD[data]
+    inside = in_word[data]
     before, here = np.append(False, inside), np.append(inside, False)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -96,6 +101,15 @@ def range_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         return mix(h + (ends - starts).astype(np.uint64))
 
 
+def slices(offsets: np.ndarray, size: int):
+    """Row ranges of about ``size`` bytes each; a longer row is a range of its own."""
+    lo = 0
+    while lo < len(offsets) - 1:
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+        yield lo, hi
+        lo = hi
+
+
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     """Fingerprint of every run of n consecutive words."""
     if len(words) < n:
