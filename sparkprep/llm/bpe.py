@@ -8,10 +8,12 @@ complete, so the result is exactly what applying the merges one by one gives, in
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources.tables import read_table
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_200_000
 WORD_END = "\ue000"
 NEVER = 1 << 60
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -47,14 +49,20 @@ class BpeCodec:
             self.merge_at[vocab[left], vocab[right]] = rank
             self.born[token], self.parts[token] = rank, (vocab[left], vocab[right])
         self.matcher = ahocorasick.Automaton()
-        for token, number in vocab.items():
-            self.matcher.add_word(inner(token), (len(inner(token)), number))
+        numbers = {inner(token): number for token, number in vocab.items()}
+        self.size, self.shorter = [0] * (1 + max(vocab.values())), [-1] * (1 + max(vocab.values()))
+        for token, number in numbers.items():
+            self.matcher.add_word(token, number)
+            self.size[number] = len(token)
+            self.shorter[number] = next((numbers[token[:n]] for n in range(len(token) - 1, 0, -1)
+                                         if token[:n] in numbers), -1)
         self.matcher.make_automaton()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") \
             if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, list[int]] = {}
         # Offset table: token i is text[offsets[i]:offsets[i + 1]], a separating space included.
         strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, number in [*vocab.items(), *self.special.items()]:
@@ -73,37 +81,41 @@ class BpeCodec:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether no merge takes place across the boundary of two neighbouring tokens."""
-        if (left, right) not in self.fits:
-            if len(self.fits) > 4 * CACHE_WORDS:
+        fits = self.fits.get((left, right))
+        if fits is None:
+            if len(self.fits) > CACHE_WORDS:
                 self.fits.clear()
             before, after = self._edge(left, 1), self._edge(right, 0)
             # Equal merges go from left to right: the left token's own one wins, the right one's waits.
-            self.fits[left, right] = not any(
+            fits = self.fits[left, right] = not any(
                 self.merge_at.get((a, b), NEVER) < gone_a and self.merge_at.get((a, b), NEVER) <= gone_b
                 and (a, b) in self.merge_at for a, gone_a in before for b, gone_b in after)
-        return self.fits[left, right]
+        return fits
 
     def encode_word(self, word: str) -> list[int]:
         """Tokens of one word in the vocabulary's byte alphabet."""
         word += self.suffix
-        choices: list[list[tuple[int, int]]] = [[] for _ in range(len(word) + 1)]
-        for end, (size, number) in self.matcher.iter(word):
-            choices[end + 1 - size].append((end + 1, number))  # longest last
-        tokens, ends, at = [], [0], 0
+        longest, size, shorter = [-1] * len(word), self.size, self.shorter
+        for end, token in self.matcher.iter(word):  # at each start, the longest match comes last
+            longest[end + 1 - size[token]] = token
+        tokens: list[int] = []
+        closed = bytearray(len(word) + 1)  # positions that no exact encoding passes through
+        at = 0
         while at < len(word):
-            while choices[at]:
-                end, number = choices[at].pop()
-                if (end == len(word) or choices[end]) and (not tokens or self.may_follow(tokens[-1], number)):
-                    tokens.append(number)
-                    ends.append(end)
-                    at = end
+            token = longest[at]
+            while True:
+                while token >= 0 and (closed[at + size[token]] or tokens and not self.may_follow(tokens[-1], token)):
+                    token = shorter[token]
+                if token >= 0:
                     break
-            else:  # nothing fits here: no encoding passes through this position
+                closed[at] = 1
                 if not tokens:
                     return []
-                tokens.pop()
-                ends.pop()
-                at = ends[-1]
+                token = tokens.pop()
+                at -= size[token]
+                token = shorter[token]
+            tokens.append(token)
+            at += size[token]
         return tokens
 
     def _encode_run(self, run: str) -> bytes:
@@ -115,10 +127,14 @@ class BpeCodec:
             elif part:
                 part = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(part):
-                    ids += self.encode_word(word)
-        if len(self.known) >= CACHE_WORDS:
+                    if word not in self.words:
+                        self.words[word] = self.encode_word(word)
+                    ids += self.words[word]
+        if len(self.known) >= CACHE_WORDS:  # bounds memory; what is forgotten is encoded again
             self.known.clear()
-        value = self.known[run] = np.array(ids, "<u4").tobytes()
+        if len(self.words) >= CACHE_WORDS // 4:
+            self.words.clear()
+        value = self.known[run] = struct.pack(f"<{len(ids)}I", *ids)
         return value
 
     def encode(self, text: str) -> bytes:
@@ -139,6 +155,12 @@ class BpeCodec:
         return self.token_text[skip + np.arange(len(skip))].tobytes()[:-1]
 
 
+@functools.lru_cache(maxsize=1)
+def codec_of(definition: str) -> BpeCodec:
+    """The codec of this Python worker; later tasks find its words known."""
+    return BpeCodec(definition)
+
+
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
                  keep_ids: bool = False) -> DataFrame:
     """Encode and decode every whole text.
@@ -149,7 +171,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     result; other columns of ``docs`` are not read.
     """
     def run(batches):
-        codec = BpeCodec(definition)
+        codec = codec_of(definition)
         for batch in batches:
             encoded = [codec.encode(text or "") for text in batch["text"].to_pylist()]
             columns = [batch["doc_id"], pa.array([len(x) // 4 for x in encoded], pa.int64()),
