@@ -25,7 +25,8 @@ from sparkprep.sources.tables import read_table, write_table
 
 COUNTER_BITS = 20
 COUNTER_BLOCKS = 16
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+SCATTER_ROWS = 2_500
 BUCKET_BYTES = 16 << 20  # of text; a tenth of that in prefix n-grams
 POSTING = ("token", "doc_id", "size", "place", "rank", "component")
 
@@ -112,7 +113,7 @@ def prefix_pairs(rows: DataFrame, similar: tuple[int, int], buckets: int, connec
     whose components differ are paired.
     """
     def scatter(batches):
-        for batch in batches:
+        for batch in (b.slice(lo, SCATTER_ROWS) for b in batches for lo in range(0, len(b), SCATTER_ROWS)):
             lists = batch["prefix"]
             token = lists.flatten().to_numpy(zero_copy_only=False)
             count = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -178,9 +179,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, similar: tuple[int
     """Pairs whose whole texts are similar enough."""
     def verify(batches):
         for batch in batches:
-            left, right = ([s for _, s in shingle_sets(batch[c], words)] for c in ("text_a", "text_b"))
             ok = []
-            for x, y in zip(left, right):
+            for (_, x), (_, y) in zip(shingle_sets(batch["text_a"], words), shingle_sets(batch["text_b"], words)):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 ok.append(similar[1] * shared >= similar[0] * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
