@@ -24,6 +24,7 @@ any partitioning or row order.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 
 import pandas as pd
@@ -39,8 +40,12 @@ ROWS_PER_RANGE = 5_000_000
 
 
 def hash_key(df: DataFrame, seed: int, columns: Sequence[str] | None = None) -> list:
-    """Two independent seeded hashes of the row content (96 bits in all)."""
+    """Two independent seeded hashes of the row content (96 bits in all).
+
+    Spark's hashes skip nulls, so the places of the nulls are hashed as well.
+    """
     cols = [col(c) for c in (columns or df.columns)]
+    cols.append(F.array(*[c.isNull() for c in cols]))
     return [F.xxhash64(F.lit(seed), *cols).alias(H1), F.hash(F.lit(seed), *cols).alias(H2)]
 
 
@@ -133,10 +138,11 @@ def test_quotas(class_counts: dict, test_size: float, stratified: bool,
     class key to the value to compare, by default the key itself).
     """
     n = sum(class_counts.values())
-    total = math.ceil(test_size * n)
+    share = Fraction(str(test_size))  # exact, so equal remainders are seen as equal
+    total = math.ceil(share * n)
     if not stratified:
         return {k: total for k in class_counts}
-    exact = {k: test_size * n * (v / n) for k, v in class_counts.items()}
+    exact = {k: share * v for k, v in class_counts.items()}
     base = {k: math.floor(x) for k, x in exact.items()}
     left = total - sum(base.values())
     order_values = order_values or {k: k for k in class_counts}

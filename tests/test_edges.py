@@ -244,3 +244,22 @@ def test_report_sections_written_as_json(spark, workdir):
     assert written == sections
     back = spark.read.json(f"{workdir}/report")
     assert back.count() == report.count()
+
+
+def test_equal_remainders_go_to_the_smaller_class():
+    from sparkprep.operators.split import test_quotas as quotas
+    assert quotas({"0": 2, "1": 7}, 0.2, True) == {"0": 1, "1": 1}
+
+
+def test_row_hash_sees_which_column_is_null(spark):
+    from sparkprep.operators.split import hash_key
+    df = spark.createDataFrame([(1, None, "x"), (1, "x", None)], "a int, b string, c string")
+    assert df.select(*hash_key(df, 42)).distinct().count() == 2
+
+
+def test_long_quoted_field(spark):
+    from sparkprep.sources.csv_text import QUOTED_SECTION
+    line = 'a,"' + 'x,""' * 50_000 + '",b'
+    df = spark.createDataFrame([(line,)], "line string")
+    from pyspark.sql import functions as F
+    assert df.select(F.regexp_replace("line", QUOTED_SECTION, "")).first()[0] == "a,,b"
