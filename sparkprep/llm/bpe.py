@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources.tables import read_table
 
-CACHE_WORDS = 1_200_000
+CACHE_WORDS = 250_000
+CHUNK_ROWS = 1_000
 WORD_END = "\ue000"
 NEVER = 1 << 60
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -62,6 +63,7 @@ class BpeCodec:
             if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, list[int]] = {}
         # Offset table: token i is text[offsets[i]:offsets[i + 1]], a separating space included.
         strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
@@ -119,7 +121,16 @@ class BpeCodec:
         return tokens
 
     def _encode_run(self, run: str) -> bytes:
-        """Little-endian ids of a run of text without white space."""
+        """Little-endian ids of a run of text without white space, remembered for the next time."""
+        value = self.older.get(run)
+        if value is None:
+            value = self._merge_run(run)
+        if len(self.known) >= CACHE_WORDS:  # bounds memory; only runs that are still in use move on
+            self.older, self.known = self.known, {}
+        self.known[run] = value
+        return value
+
+    def _merge_run(self, run: str) -> bytes:
         ids: list[int] = []
         for part in self.special_pattern.split(run) if self.special_pattern else [run]:
             if part in self.special:
@@ -130,11 +141,9 @@ class BpeCodec:
                     if word not in self.words:
                         self.words[word] = self.encode_word(word)
                     ids += self.words[word]
-        if len(self.known) >= CACHE_WORDS:  # bounds memory; what is forgotten is encoded again
-            self.known.clear()
-        if len(self.words) >= CACHE_WORDS // 4:
+        if len(self.words) >= CACHE_WORDS // 2:
             self.words.clear()
-        value = self.known[run] = struct.pack(f"<{len(ids)}I", *ids)
+        value = struct.pack(f"<{len(ids)}I", *ids)
         return value
 
     def encode(self, text: str) -> bytes:
@@ -172,7 +181,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     """
     def run(batches):
         codec = codec_of(definition)
-        for batch in batches:
+        for batch in (b.slice(lo, CHUNK_ROWS) for b in batches for lo in range(0, len(b), CHUNK_ROWS)):
             encoded = [codec.encode(text or "") for text in batch["text"].to_pylist()]
             columns = [batch["doc_id"], pa.array([len(x) // 4 for x in encoded], pa.int64()),
                        pa.array([hashlib.sha256(x).hexdigest() for x in encoded], pa.string()),
