@@ -70,7 +70,7 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows, row
 
 
-def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 0.004, seed: int = 0) -> LanguageModel:
+def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.004, seed: int = 0) -> LanguageModel:
     """Train on labelled texts of any length with Adam; the same input gives the same network."""
     languages = sorted(set(labels))
     windows, row = windows_of(*text_bytes(pa.array(texts, pa.string())))
@@ -112,7 +112,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 0.00
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 600,
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
           windows: int = 6) -> LanguageModel | None:
     """Fit on about ``per_language`` texts of each language and ``windows`` windows of each text.
 
