@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
 BATCH_WINDOWS = 64
+LEAST_STEPS = 200
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -85,7 +86,8 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.00
     values = [model.embedding, model.filters, model.bias, model.weights, model.offset]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     step = 0
-    for _ in range(epochs):
+    # A small sample is read more often, so that the network always takes enough steps to settle.
+    for _ in range(max(epochs, LEAST_STEPS * 2 * BATCH_WINDOWS // max(len(windows), 2 * BATCH_WINDOWS))):
         order = rng.permutation(len(windows))
         for lo in range(0, len(order), 2 * BATCH_WINDOWS):
             some = order[lo:lo + 2 * BATCH_WINDOWS]
