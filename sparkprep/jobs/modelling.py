@@ -8,8 +8,6 @@ the dummies of region, gender and education, all learned from training rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,37 +173,16 @@ def grid_settings() -> list[tuple]:
             for s in GRID_MIN_SPLIT for leaf in GRID_MIN_LEAF]
 
 
-def effective_params(trees: int, depth, min_split: int, min_leaf: int) -> dict:
-    """MLlib parameters of a grid setting.
-
-    MLlib has a minimum of rows per child (``minInstancesPerNode``) but no
-    minimum of rows to split a node; requiring ceil(min_split / 2) rows per
-    child guarantees that no node with fewer than ``min_split`` rows is split.
-    """
-    return {"num_trees": trees, "max_depth": depth,
-            "min_instances_per_node": max(min_leaf, math.ceil(min_split / 2))}
-
-
-def grid_search(train: DataFrame, task: str, numeric, categorical, label,
-                folds: int = 3) -> tuple[list[tuple], dict]:
-    """Score every grid setting on the same folds; settings with the same MLlib
-    parameters share one set of fits."""
-    settings = grid_settings()
-    distinct: dict = {}
-    for s in settings:
-        key = tuple(sorted(effective_params(*s).items(), key=lambda kv: kv[0]))
-        distinct.setdefault(key, len(distinct))
-    specs = [dict(name="random_forest", **dict(k)) for k in distinct]
-    scores = tr.cross_validate(train, specs, task, numeric, categorical, label,
-                               folds=folds, seed=SEED, parallelism=8)
-    means = []
-    for s in settings:
-        key = tuple(sorted(effective_params(*s).items(), key=lambda kv: kv[0]))
-        means.append(sum(scores[distinct[key]]) / folds)
+def grid_search(train: DataFrame, task: str, numeric, categorical, label, folds: int = 3,
+                settings: list[tuple] | None = None) -> tuple[list[tuple], dict]:
+    """Score every setting (trees, max_depth, min_split, min_leaf) on the same folds, by default
+    those of the forest grid.  Returns them with score and best mark, and the best one's parameters."""
+    settings = settings or grid_settings()
+    means = tr.forest_grid_scores(train, settings, task, numeric, categorical, label, folds=folds, seed=SEED)
     best = tr.best_index(means)
-    rows = [(t, d, ms, ml, m, i == best) for i, ((t, d, ms, ml), m)
-            in enumerate(zip(settings, means))]
-    return rows, effective_params(*settings[best])
+    rows = [(*setting, mean, i == best) for i, (setting, mean) in enumerate(zip(settings, means))]
+    names = ("num_trees", "max_depth", "min_split", "min_instances_per_node")
+    return rows, dict(zip(names, settings[best]))
 
 
 def tune_forest_grid(spark: SparkSession, tables_dir: str, output: str | None = None

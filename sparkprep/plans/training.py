@@ -17,6 +17,7 @@ import math
 import statistics
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions.columns import col
 from sparkprep.models import estimators as est
 from sparkprep.models.features import FEATURES, LABEL, FeaturePlan, fit_feature_plan
+from sparkprep.models.forest_grid import require_rows_to_split, score_cuts
 from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_map
 from sparkprep.operators.split import kfold
 
@@ -106,8 +108,13 @@ def fit_model(train: DataFrame, name: str, task: str, numeric: list[str], catego
             model_stages = [scorer.stage()]
         else:
             classes = len(plan.label_values or [])
-            estimator = make_estimator(name, task, n, classes, **params)
-            model_stages = [estimator.fit(prepared)]
+            min_split = params.get("min_split", 2)
+            estimator = make_estimator(name, task, n, classes,
+                                       **{k: v for k, v in params.items() if k != "min_split"})
+            fitted = estimator.fit(prepared)
+            if min_split > 2:  # a setting that the estimator itself lacks
+                fitted = require_rows_to_split(fitted, min_split)
+            model_stages = [fitted]
         pipeline = PipelineModel(stages + extra + model_stages)
     finally:
         train.unpersist()
@@ -202,6 +209,40 @@ def _score(pred: DataFrame, task: str) -> float:
     return neg_mse_of(pred, LABEL)
 
 
+@contextmanager
+def prepared_folds(train: DataFrame, task: str, numeric: list[str], categorical: list[str], label: str,
+                   folds: int, seed: int, parallelism: int = 8):
+    """Fold numbers of the training rows, and per fold (rows to fit, held-out rows, number of rows to fit,
+    number of classes) with features learned from the rows to fit.  Without parallelism no features."""
+    stratify = label if task == "classification" else None
+    assigned = kfold(train, folds, seed, stratify=stratify, fold_col="__fold").persist()
+    prepared: dict[int, tuple] = {}
+
+    def prepare(f):
+        fit_rows = fit_order(assigned.where(F.col("__fold") != f).drop("__fold")
+                             .where(col(label).isNotNull()))
+        plan = fit_feature_plan(fit_rows, numeric, categorical, label=label,
+                                classification=task == "classification")
+        stages = PipelineModel(plan.stages())
+        fit_p = stages.transform(fit_rows).select(FEATURES, LABEL).persist()
+        hold = assigned.where(F.col("__fold") == f).drop("__fold")
+        hold_p = stages.transform(hold).select(FEATURES, LABEL).persist()
+        hold_p.count()
+        return f, (fit_p, hold_p, fit_p.count(), len(plan.label_values or []))
+
+    try:
+        assigned.count()
+        if parallelism:
+            with ThreadPoolExecutor(max_workers=min(parallelism, folds)) as pool:
+                prepared.update(pool.map(prepare, range(folds)))
+        yield assigned, prepared
+    finally:
+        assigned.unpersist()
+        for fit_p, hold_p, _, _ in prepared.values():
+            fit_p.unpersist()
+            hold_p.unpersist()
+
+
 def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list[str],
                    categorical: list[str], label: str, folds: int = 5, seed: int = 42,
                    parallelism: int = 8) -> list[list[float]]:
@@ -212,27 +253,9 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
     from that fold's training rows and shared by every spec of a plain
     estimator; fits are independent Spark jobs run ``parallelism`` at a time.
     """
-    stratify = label if task == "classification" else None
-    assigned = kfold(train, folds, seed, stratify=stratify, fold_col="__fold").persist()
-    prepared: dict[int, tuple] = {}
-    try:
-        assigned.count()
-        def prepare(f):
-            fit_rows = fit_order(assigned.where(F.col("__fold") != f).drop("__fold")
-                                 .where(col(label).isNotNull()))
-            plan = fit_feature_plan(fit_rows, numeric, categorical, label=label,
-                                    classification=task == "classification")
-            stages = PipelineModel(plan.stages())
-            fit_p = stages.transform(fit_rows).select(FEATURES, LABEL).persist()
-            hold = assigned.where(F.col("__fold") == f).drop("__fold")
-            hold_p = stages.transform(hold).select(FEATURES, LABEL).persist()
-            hold_p.count()
-            return f, (fit_p, hold_p, fit_p.count(), len(plan.label_values or []))
-
-        if any(sp["name"] in SHARED_PREP_MODELS for sp in specs):
-            with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-                prepared.update(pool.map(prepare, range(folds)))
-
+    shared = any(sp["name"] in SHARED_PREP_MODELS for sp in specs)
+    with prepared_folds(train, task, numeric, categorical, label, folds, seed,
+                        parallelism if shared else 0) as (assigned, prepared):
         def run(job):
             i, f = job
             spec = dict(specs[i])
@@ -254,11 +277,33 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
             for i, f, s in pool.map(run, jobs):
                 scores[i][f] = s
         return scores
-    finally:
-        assigned.unpersist()
-        for fit_p, hold_p, _, _ in prepared.values():
-            fit_p.unpersist()
-            hold_p.unpersist()
+
+
+def forest_grid_scores(train: DataFrame, settings: list[tuple], task: str, numeric: list[str],
+                       categorical: list[str], label: str, folds: int = 3, seed: int = 42,
+                       parallelism: int = 8) -> list[float]:
+    """Mean fold score of every forest setting (trees, max_depth, min_split, min_leaf).
+
+    One forest without limits is fitted per fold and min_leaf; all other settings are cuts of it.
+    """
+    by_leaf: dict[int, list[int]] = {}
+    for i, setting in enumerate(settings):
+        by_leaf.setdefault(setting[3], []).append(i)
+    with prepared_folds(train, task, numeric, categorical, label, folds, seed) as (_, prepared):
+        def run(job):
+            f, leaf = job
+            fit_p, hold_p, n, classes = prepared[f]
+            some = [settings[i][:3] for i in by_leaf[leaf]]
+            forest = make_estimator("random_forest", task, n, classes, num_trees=max(s[0] for s in some),
+                                    min_instances_per_node=leaf).fit(fit_p)
+            return leaf, score_cuts(forest, hold_p, some, task == "classification")
+
+        means = [0.0] * len(settings)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for leaf, scores in pool.map(run, [(f, leaf) for f in range(folds) for leaf in by_leaf]):
+                for i, score in zip(by_leaf[leaf], scores):
+                    means[i] += score / folds
+    return means
 
 
 def summarize(scores: list[float]) -> tuple[float, float]:
