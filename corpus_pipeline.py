@@ -22,6 +22,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         return docs
 
     def keep(batches):
+        bpe.forget_codec()  # workers outlive a run, and the next stages need the room
         for batch in batches:
             found, _ = language.identify(batch["text"], model)
             yield batch.filter(pa.array([lang != language.UNKNOWN for lang in found], pa.bool_()))

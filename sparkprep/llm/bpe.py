@@ -64,7 +64,7 @@ class BpeCodec:
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         # Offset table: token i is text[offsets[i]:offsets[i + 1]], a separating space included.
         strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, number in [*vocab.items(), *self.special.items()]:
@@ -131,20 +131,20 @@ class BpeCodec:
         return value
 
     def _merge_run(self, run: str) -> bytes:
-        ids: list[int] = []
+        ids = []
         for part in self.special_pattern.split(run) if self.special_pattern else [run]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(struct.pack("<I", self.special[part]))
             elif part:
                 part = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(part):
                     if word not in self.words:
-                        self.words[word] = self.encode_word(word)
-                    ids += self.words[word]
+                        tokens = self.encode_word(word)
+                        self.words[word] = struct.pack(f"<{len(tokens)}I", *tokens)
+                    ids.append(self.words[word])
         if len(self.words) >= CACHE_WORDS // 2:
             self.words.clear()
-        value = struct.pack(f"<{len(ids)}I", *ids)
-        return value
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
@@ -170,6 +170,11 @@ def codec_of(definition: str) -> BpeCodec:
     return BpeCodec(definition)
 
 
+def forget_codec() -> None:
+    """Free the codec that an earlier task left in this Python worker."""
+    codec_of.cache_clear()
+
+
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
                  keep_ids: bool = False) -> DataFrame:
     """Encode and decode every whole text.

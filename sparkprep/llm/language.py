@@ -138,7 +138,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
 def identify(texts: pa.Array, model: LanguageModel | None) -> tuple[list[str], list[float]]:
     """Language and its mean probability over all windows of each text; ``und`` and 0 without letters."""
-    readable = np.array([bool(text and LETTER.search(text)) for text in texts.to_pylist()], bool)
+    readable = np.array([bool(text and LETTER.search(text)) for text in (x.as_py() for x in texts)], bool)
     if model is None or not len(texts):
         return [UNKNOWN] * len(texts), [0.0] * len(texts)
     data, offsets = text_bytes(texts)
