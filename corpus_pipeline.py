@@ -14,6 +14,8 @@ from sparkprep.llm import bpe, jaccard_join, language, secret_scan, tiling
 from sparkprep.session import scratch_dir
 from sparkprep.sources.tables import read_table, write_table
 
+SECRET_ROWS = 1_000  # texts unpacked at a time
+
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a known language.  Without any labelled document all stay."""
@@ -47,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; n_chars follows the new text."""
     def redact(batches):
-        for batch in batches:
+        for batch in (b.slice(lo, SECRET_ROWS) for b in batches for lo in range(0, len(b), SECRET_ROWS)):
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), secret_scan.redact_secrets(batch["text"]))
 
