@@ -14,6 +14,7 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources.tables import read_table
 
-CACHE_WORDS = 250_000
+CACHE_WORDS = 100_000
 CHUNK_ROWS = 1_000
 WORD_END = "\ue000"
 NEVER = 1 << 60
@@ -30,6 +31,18 @@ SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+class PairTable(dict):
+    """Which tokens may stand side by side, worked out when a pair first comes up."""
+
+    def __init__(self, rule: Callable[[int, int], bool]):
+        super().__init__()
+        self.rule = rule
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        value = self[pair] = self.rule(*pair)
+        return value
+
+
 class BpeCodec:
     """Encoder and decoder of one tokenizer definition (the JSON text of the tokenizers library)."""
 
@@ -61,10 +74,9 @@ class BpeCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") \
             if self.special else None
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = PairTable(self.may_follow)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         # Offset table: token i is text[offsets[i]:offsets[i + 1]], a separating space included.
         strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, number in [*vocab.items(), *self.special.items()]:
@@ -72,41 +84,41 @@ class BpeCodec:
         self.token_text = np.frombuffer(b"".join(strings), np.uint8)
         self.offsets = np.cumsum([0, *map(len, strings)])
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
-        """Symbols that stood at one edge of a token while it was built, with the time each left it."""
-        out, until = [], NEVER
-        while True:
-            out.append((token, until))
-            if token not in self.parts:
-                return out
-            until, token = self.born[token], self.parts[token][side]
-
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether no merge takes place across the boundary of two neighbouring tokens."""
-        fits = self.fits.get((left, right))
-        if fits is None:
-            if len(self.fits) > CACHE_WORDS:
-                self.fits.clear()
-            before, after = self._edge(left, 1), self._edge(right, 0)
+        """Whether no merge takes place across the boundary of two neighbouring tokens.
+
+        Undoes the merges of both tokens, latest first, so that each pair of symbols that ever stood
+        at the boundary is looked at once.
+        """
+        born, gone_left, gone_right = self.born, NEVER, NEVER
+        while True:
             # Equal merges go from left to right: the left token's own one wins, the right one's waits.
-            fits = self.fits[left, right] = not any(
-                self.merge_at.get((a, b), NEVER) < gone_a and self.merge_at.get((a, b), NEVER) <= gone_b
-                and (a, b) in self.merge_at for a, gone_a in before for b, gone_b in after)
-        return fits
+            rank = self.merge_at.get((left, right), NEVER)
+            if rank < gone_left and rank <= gone_right:
+                return False
+            made_left, made_right = born.get(left, -1), born.get(right, -1)
+            if made_left > made_right:
+                left, gone_left = self.parts[left][1], made_left
+            elif made_right >= 0:
+                right, gone_right = self.parts[right][0], made_right
+            else:
+                return True
 
     def encode_word(self, word: str) -> list[int]:
         """Tokens of one word in the vocabulary's byte alphabet."""
         word += self.suffix
-        longest, size, shorter = [-1] * len(word), self.size, self.shorter
+        longest, size, shorter, fits = [-1] * len(word), self.size, self.shorter, self.fits
         for end, token in self.matcher.iter(word):  # at each start, the longest match comes last
             longest[end + 1 - size[token]] = token
         tokens: list[int] = []
         closed = bytearray(len(word) + 1)  # positions that no exact encoding passes through
+        if len(fits) >= CACHE_WORDS:
+            fits.clear()
         at = 0
         while at < len(word):
             token = longest[at]
             while True:
-                while token >= 0 and (closed[at + size[token]] or tokens and not self.may_follow(tokens[-1], token)):
+                while token >= 0 and (closed[at + size[token]] or tokens and not fits[tokens[-1], token]):
                     token = shorter[token]
                 if token >= 0:
                     break
@@ -138,12 +150,8 @@ class BpeCodec:
             elif part:
                 part = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(part):
-                    if word not in self.words:
-                        tokens = self.encode_word(word)
-                        self.words[word] = struct.pack(f"<{len(tokens)}I", *tokens)
-                    ids.append(self.words[word])
-        if len(self.words) >= CACHE_WORDS // 2:
-            self.words.clear()
+                    tokens = self.encode_word(word)
+                    ids.append(struct.pack(f"<{len(tokens)}I", *tokens))
         return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
@@ -185,6 +193,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     result; other columns of ``docs`` are not read.
     """
     def run(batches):
+        pa.default_memory_pool().release_unused()  # what an earlier task of this worker has freed
         codec = codec_of(definition)
         for batch in (b.slice(lo, CHUNK_ROWS) for b in batches for lo in range(0, len(b), CHUNK_ROWS)):
             encoded = [codec.encode(text or "") for text in batch["text"].to_pylist()]
