@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.llm import bpe, jaccard_join, language, secret_scan, tiling
+from sparkprep.llm.workers import returns_memory
 from sparkprep.session import scratch_dir
 from sparkprep.sources.tables import read_table, write_table
 
@@ -23,6 +24,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     if model is None:
         return docs
 
+    @returns_memory
     def keep(batches):
         bpe.forget_codec()  # workers outlive a run, and the next stages need the room
         for batch in batches:
@@ -48,6 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; n_chars follows the new text."""
+    @returns_memory
     def redact(batches):
         for batch in (b.slice(lo, SECRET_ROWS) for b in batches for lo in range(0, len(b), SECRET_ROWS)):
             at = batch.schema.get_field_index("text")

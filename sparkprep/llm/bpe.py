@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkprep.llm.workers import returns_memory
 from sparkprep.sources.tables import read_table
 
 CACHE_WORDS = 100_000
@@ -192,8 +193,8 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     as empty; strings of special tokens in a text become those tokens; an empty table gives an empty
     result; other columns of ``docs`` are not read.
     """
+    @returns_memory
     def run(batches):
-        pa.default_memory_pool().release_unused()  # what an earlier task of this worker has freed
         codec = codec_of(definition)
         for batch in (b.slice(lo, CHUNK_ROWS) for b in batches for lo in range(0, len(b), CHUNK_ROWS)):
             encoded = [codec.encode(text or "") for text in batch["text"].to_pylist()]

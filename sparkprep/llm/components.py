@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkprep.llm.workers import returns_memory
 from sparkprep.session import shared_dir
 
 CHUNK_LINKS = 1_000_000
@@ -26,6 +27,7 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             root = root[root]
 
 
+@returns_memory
 def _contract(batches):
     """Replace the links of a task, a million at a time, by one link from each id to its local root."""
     held, count = [], 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sparkprep.llm.components import connected_components
 from sparkprep.llm.packing import bucket_count, pack, unpack
 from sparkprep.llm.words import FOLDED_CODES, range_fingerprints, shingle_set, slices, text_bytes, word_bounds
+from sparkprep.llm.workers import return_memory, returns_memory
 from sparkprep.session import scratch_dir
 from sparkprep.sources.tables import read_table, write_table
 
@@ -48,6 +49,7 @@ def ngram_counters(texts: DataFrame, words: int) -> np.ndarray:
     The table has a fixed size whatever the input.  N-grams that share a counter get a common place in the
     order, which costs some speed and no result.
     """
+    @returns_memory
     def count(batches):
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
@@ -73,6 +75,7 @@ def signatures(texts: DataFrame, words: int, similar: tuple[int, int], counters:
     how many of its n-grams fall in each of 16 ranges (two packed numbers, for the suffix filter)."""
     part, whole = similar
 
+    @returns_memory
     def sign(batches):
         for batch in batches:
             out = []
@@ -112,6 +115,7 @@ def prefix_pairs(rows: DataFrame, similar: tuple[int, int], buckets: int, connec
     With ``connect``, each text is paired with the most typical text of its group; otherwise all others
     whose components differ are paired.
     """
+    @returns_memory
     def scatter(batches):
         for batch in (b.slice(lo, SCATTER_ROWS) for b in batches for lo in range(0, len(b), SCATTER_ROWS)):
             lists = batch["prefix"]
@@ -132,6 +136,7 @@ def prefix_pairs(rows: DataFrame, similar: tuple[int, int], buckets: int, connec
                  pa.array([pack(table.slice(edge[b], edge[b + 1] - edge[b])) for b in filled], pa.binary())], ["bucket", "payload"])
 
     def meet(table):
+        return_memory()  # of the bucket before
         found = pa.concat_tables([unpack(p.as_py()) for p in table["payload"]])
         token, doc, size, place, rank, component = [found[n].to_numpy() for n in POSTING]
         order = np.lexsort((doc, rank, token))
@@ -177,6 +182,7 @@ def _suffix_filter(pairs: DataFrame, slim: DataFrame, similar: tuple[int, int])
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, similar: tuple[int, int]) -> DataFrame:
     """Pairs whose whole texts are similar enough."""
+    @returns_memory
     def verify(batches):
         for batch in batches:
             ok = []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm.words import (FOLDED_CODES, IN_PLAIN_WORD, ngrams, range_fingerprints, slices, text_bytes,
                                  word_bounds)
+from sparkprep.llm.workers import returns_memory
 from sparkprep.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -98,6 +99,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def _search(items: pa.Table, min_coverage: float):
+    @returns_memory
     def run(batches):
         known = Benchmark(items["text"])
         ids = items["item_id"].to_pylist()
