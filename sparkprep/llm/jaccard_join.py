@@ -225,7 +225,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .withColumn("component", F.coalesce("component", "doc_id"))
     rest = prefix_pairs(rows, similar, buckets, connect=False)
     rest = write_table(_suffix_filter(rest, slim, similar), f"{scratch}/pairs-2")
-    links = links.unionAll(_verified(rest, texts, words, similar)).unionAll(copies)
+    # Written first: checked and contracted in one stage, every task would need two Python workers.
+    more = write_table(_verified(rest, texts, words, similar), f"{scratch}/links-2")
+    links = links.unionAll(more).unionAll(copies)
     return (slim.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
                 .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
