@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkprep.llm import components, jaccard_join
@@ -29,8 +31,9 @@ def brute_force(docs, n, part):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("seed,words,part", [(1, 4, 85), (2, 5, 80)])
-def test_groups_match_all_pairs(spark, seed, words, part):
+@pytest.mark.parametrize("seed,words,part,common", [(1, 4, 85, 10_000), (2, 5, 80, 10_000), (1, 4, 85, 0), (2, 5, 80, 12)])
+def test_groups_match_all_pairs(spark, monkeypatch, seed, words, part, common):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
     rng = random.Random(seed)
     vocab = [f"w{i}" for i in range(60)] + ["É", "ß"]
     base = [rng.choices(vocab, k=rng.choice([3, 8, 40, 120])) for _ in range(12)]
@@ -43,10 +46,34 @@ def test_groups_match_all_pairs(spark, seed, words, part):
     docs += [(300, None), (301, ""), (302, " \n"), (303, "one"), (304, "One"), (305, "x " * 5000), (306, "x " * 30)]
     df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, component long").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id)
-           for r in jaccard_join.similar_groups(df, words=words, similar=(part, 100)).collect()}
+           for r in jaccard_join.similar_groups(df, words=words, similar=(part, 100), common=common).collect()}
     assert got == brute_force(docs, words, part)
 
 
+def template_texts(n):
+    """Texts of 300 words that share a template and are just too different to be similar."""
+    template = [f"t{i}" for i in range(270)]
+    return [(i, " ".join([f"own{i}x{k}" for k in range(30)] + template)) for i in range(n)]
+
+
+def test_comparing_texts_of_one_template_holds_few_pairs():
+    texts, shared = 2000, 10
+    each = np.repeat(np.arange(texts), shared)
+    found = pa.table({"token": np.tile(np.arange(shared), texts), "doc_id": each, "size": np.full(len(each), 300),
+                      "place": np.tile(np.arange(30, 30 + shared), texts), "rank": np.zeros(len(each), np.int64), "component": each})
+    tracemalloc.start()
+    pairs = sum(len(b) for b in jaccard_join.compare(found, (85, 100), connect=False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 0 and peak < 20 << 20  # all pairs at once take over 300 MB
+
+
+def test_common_ngrams_of_a_template_are_not_paired(spark):
+    docs = spark.createDataFrame(template_texts(400), "doc_id long, text string")
+    got = jaccard_join.similar_groups(docs, words=4, similar=(85, 100), common=50).collect()
+    assert len(got) == 400 and all(r.doc_id == r.component_id for r in got)
+
+
 def test_no_documents(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
