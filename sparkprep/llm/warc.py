@@ -15,7 +15,7 @@ import re
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.session import scratch_dir
@@ -30,20 +30,33 @@ CAPTURE_SCHEMA = ("url_key string, captured_at string, page_id long, payload_byt
                   " record_type string, refers_to long, url string, offset long")
 
 
+def warc_date(time: Column) -> Column:
+    """A timestamp as UTC text that sorts by time, whatever the session's time zone."""
+    since = F.make_dt_interval(secs=F.unix_seconds(time).cast("decimal(18,6)"))
+    day_and_time = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
+    micros = F.lpad(F.pmod(F.unix_micros(time), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.translate(day_and_time, " ", "T"), F.lit("."), micros, F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", captured_at: str = "2024-01-01T00:00:00Z",
-                   min_revisit_bytes: int = 100) -> None:
+                   min_revisit_bytes: int = 100, time_col: str | None = None) -> None:
     """Write one record per page into gzipped WARC files under ``path``.
 
-    Ids are unique integers.  Of equal payloads with at least ``min_revisit_bytes`` bytes the smallest
-    id's is stored, the others refer to it.  Null payloads are empty; null URLs give records without one.
+    ``time_col`` holds the capture times; without it, or where it is null, ``captured_at`` counts.  Ids are
+    unique integers.  Of equal payloads with at least ``min_revisit_bytes`` bytes the earliest (of several,
+    the smallest id's) is stored, the others refer to it.  Null payloads are empty; null URLs give records without one.
     """
+    date = F.lit(captured_at)
+    if time_col:
+        date = warc_date(F.coalesce(F.col(time_col).cast("timestamp"), date.cast("timestamp")))
+    earliest = F.min_by("page_id", F.struct("date", "page_id")) if time_col else F.min("page_id")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"),
                         F.regexp_replace(F.col(url_col), r"[\r\n]", "").alias("url"),
-                        F.coalesce(payload_col, F.lit("")).alias("payload"))
+                        F.coalesce(payload_col, F.lit("")).alias("payload"), date.alias("date"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
     first = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-                 .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+                 .agg(earliest.alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(first, "digest", "left")
     again = F.col("original").isNotNull() & (F.col("original") != F.col("page_id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -53,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
-        line("WARC-Date", F.lit(captured_at)),
+        line("WARC-Date", F.col("date")),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(again, F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)),

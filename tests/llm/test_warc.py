@@ -38,3 +38,14 @@ def test_round_trip(spark, workdir):
 def test_no_pages(spark, workdir):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{workdir}/warc")
     assert warc.index_archives(spark, f"{workdir}/warc", f"{workdir}/runs").count() == 0
+
+
+def test_history_of_a_page_is_in_order_of_time(spark, workdir):
+    times = {1: "2024-05-01T10:00:00.5Z", 2: "2024-05-01T10:00:00Z", 3: "2023-01-01T00:00:00+02:00", 4: None, 5: "2024-05-01T09:59:59Z"}
+    pages = spark.createDataFrame([(i, "http://a.example.com/", "same " * 30, t) for i, t in times.items()],
+                                  "page_id long, url string, html string, seen string")
+    warc.write_archives(pages.repartition(3), f"{workdir}/warc", time_col="seen")
+    rows = warc.index_archives(spark, f"{workdir}/warc", f"{workdir}/runs").collect()
+    assert [r.page_id for r in rows] == [3, 4, 5, 2, 1]
+    assert rows[0].captured_at == "2022-12-31T22:00:00.000000Z" and rows[1].captured_at == "2024-01-01T00:00:00.000000Z"
+    assert [r.refers_to for r in rows] == [None, 3, 3, 3, 3]
