@@ -374,6 +374,15 @@ SELECT c.customer_id, count(p.purchase_id)::BIGINT AS purchase_count,
 FROM c LEFT JOIN p ON p.customer_id = c.customer_id GROUP BY c.customer_id"""
 
 
+def high_value_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known incomes of high-value customers, one row per profile record."""
+    return clean.filter_class(customers(spark, tables_dir), "high_value_customer", 1, "income", keep=["customer_id"])
+
+
+HIGH_VALUE_INCOMES_SQL = f"""
+SELECT customer_id, income FROM {TABLE} WHERE high_value_customer = 1 AND income IS NOT NULL AND NOT isnan(income)"""
+
+
 def customer_category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share (percent of non-null rows) of every value of region, gender, education."""
     df = customers(spark, tables_dir)

@@ -8,6 +8,9 @@ the dummies of region, gender and education, all learned from training rows.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from sparkprep.functions.missing import present_value
 from sparkprep.operators.metrics import holdout_comparison, regression_metrics
 from sparkprep.operators.split import train_test_split
 from sparkprep.plans import training as tr
+from sparkprep.plans.model_versions import current_model, publish_model
 from sparkprep.session import source_output_dir
 from sparkprep.sources.tables import read_table
 
@@ -153,19 +157,39 @@ def cross_validate_high_value(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "fold int, score double, spread double")
 
 
-def compare_models(train: DataFrame, names=tr.MODEL_NAMES, folds: int = 5) -> list[tuple]:
-    scores = tr.cross_validate(train, [{"name": n} for n in names], "classification",
-                               MEASURES, CATEGORIES, LABEL, folds=folds, seed=SEED)
-    summary = [tr.summarize(s) for s in scores]
-    best = tr.best_index([m for m, _ in summary])
-    return [(n, m, s, i == best) for i, (n, (m, s)) in enumerate(zip(names, summary))]
+LEADERBOARD_SCHEMA = "model string, cv_mean double, cv_std double, is_best boolean"
 
 
 def compare_high_value_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest, logistic regression and SVM by five-fold accuracy; the best is marked."""
-    rows = compare_models(_train_rows(spark, tables_dir))
-    return spark.createDataFrame(rows, "model string, cv_mean double, cv_std double, "
-                                       "is_best boolean")
+    rows = tr.compare_models(_train_rows(spark, tables_dir), "classification", MEASURES, CATEGORIES, LABEL)
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
+
+
+def compare_spending_models(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Forest, linear and support vector regression of the spending score by five-fold error; the best is
+    refitted on all training rows and saved."""
+    train = _part(regression_split(spark, tables_dir), "train").persist()
+    try:
+        rows = tr.compare_models(train, "regression", REG_FEATURES, CATEGORIES, TARGET)
+        best = next(name for name, _, _, is_best in rows if is_best)
+        tr.save_model(fit_regressor(train, best), output or source_output_dir(spark, "compare_spending_models/best_model", tables_dir))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
+
+
+LOGISTIC_GRID = {"penalty": ("l2", "l1"), "c": (0.01, 0.1, 1.0, 10.0)}
+
+
+def tune_logistic_given_grid(spark: SparkSession, tables_dir: str, grid: dict | None = LOGISTIC_GRID,
+                             output: str | None = None) -> DataFrame:
+    """Every setting of a logistic regression's grid by three-fold accuracy; the best is refitted and saved."""
+    train = _train_rows(spark, tables_dir)
+    rows, model = tr.tune_model(train, "logistic_regression", "classification", MEASURES, CATEGORIES, LABEL, grid)
+    tr.save_model(model, output or source_output_dir(spark, "tune_logistic_given_grid/best_model", tables_dir))
+    return spark.createDataFrame([(*setting.values(), mean, best) for setting, mean, best in rows],
+                                 [*grid, "cv_mean", "is_best"])
 
 
 def grid_settings() -> list[tuple]:
@@ -251,6 +275,29 @@ def score_customers_saved_model(spark: SparkSession, tables_dir: str,
     return tr.predict(model, read_table(spark, tables_dir, TABLE), keep=ROW_ID)
 
 
+def retrain_high_value_model(spark: SparkSession, tables_dir: str, folder: str | None = None, saved_until: str = "2024-07-01",
+                             retrained_until: str = "2024-10-01") -> DataFrame:
+    """Train on records up to two dates, test both models on all later records, and keep the better one in use."""
+    folder = folder or source_output_dir(spark, "retrained_high_value_model", tables_dir)
+    df = read_table(spark, tables_dir, TABLE)
+    loaded = F.col("ingested_at")
+    before = lambda date: loaded < F.lit(date).cast(df.schema["ingested_at"].dataType)
+    publish_model(spark, fit_classifier(df.where(before(saved_until)), "random_forest", max_depth=10), folder)
+    saved = current_model(spark, folder)
+    retrained = fit_classifier(df.where(before(retrained_until)), "random_forest", max_depth=10)
+    test = df.where(~before(retrained_until)).persist()
+    try:
+        count = test.count()
+        accuracy = [tr.accuracy_of(tr.predict(m, test, keep=[LABEL]), LABEL) for m in (saved, retrained)]
+    finally:
+        test.unpersist()
+    better = accuracy[1] > accuracy[0]
+    if better:
+        publish_model(spark, retrained, folder)
+    rows = [("saved", saved.train_rows, count, accuracy[0], not better), ("retrained", retrained.train_rows, count, accuracy[1], better)]
+    return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, accuracy double, kept boolean")
+
+
 def evaluate_model(model: tr.FittedModel, test: DataFrame) -> DataFrame:
     """Holdout metrics by the task stored with the model, long form."""
     label = model.plan.label
@@ -278,19 +325,41 @@ def model_report(spark: SparkSession, tables_dir: str, path: str | None = None)
     """Name, fit time, test rows, feature count, parameters and holdout metrics."""
     model = _load_or_train(spark, tables_dir, path or saved_model_path(spark, tables_dir))
     test = _part(classification_split(spark, tables_dir), "test")
-    metrics = evaluate_model(model, test).where(F.col("class").isNull()) \
-        .select("metric", "value").collect()
-    forest = model.pipeline.stages[-1]
-    params = {p.name: v for p, v in forest.extractParamMap().items()
-              if isinstance(v, (int, float, str, bool))}
+    metrics = evaluate_model(model, test).where("predicted_class is null").orderBy("class", "metric").collect()
     rows = [("model", "name", model.name), ("model", "fitted_at", model.fitted_at),
             ("model", "task", model.task), ("data", "test_rows", str(test.count())),
             ("data", "feature_count", str(len(model.plan.feature_names())))]
-    rows += [("parameter", k, str(v)) for k, v in sorted(params.items())]
-    rows += [("metric", r["metric"], repr(r["value"])) for r in metrics]
+    rows += [("parameter", k, str(v)) for k, v in sorted(_settings(model).items())]
+    rows += [("metric", r["metric"] if r["class"] is None else f"{r['metric']} of {r['class']}", repr(r["value"])) for r in metrics]
     return spark.createDataFrame(rows, "section string, item string, value string")
 
 
+def report_saved_spending_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the spending-score forest, save it, load it back and report it with its errors on the holdout."""
+    path = path or source_output_dir(spark, "spending_model", tables_dir)
+    split = regression_split(spark, tables_dir)
+    tr.save_model(fit_regressor(_part(split, "train"), "random_forest"), path)
+    model, test = tr.load_model(path), _part(split, "test")
+    metrics = {r["metric"]: r["value"] for r in evaluate_model(model, test).collect()}
+    params = ", ".join(f"{k}={v}" for k, v in sorted(_settings(model).items()))
+    row = (model.name, model.task, test.count(), len(model.plan.feature_names()), params, *(metrics[m] for m in ("mse", "rmse", "mae", "r2_score")))
+    out = spark.createDataFrame([row], "model_name string, task string, test_rows bigint, features int, parameters string, "
+                                       "mse double, rmse double, mae double, r2_score double")
+    return out.select("model_name", F.current_timestamp().alias("generated_at"), *out.columns[1:])
+
+
+def _settings(model: tr.FittedModel) -> dict:
+    return {p.name: v for p, v in model.pipeline.stages[-1].extractParamMap().items() if isinstance(v, (int, float, str, bool))}
+
+
+def prepare_data_for_targets(spark: SparkSession, tables_dir: str,
+                             targets: Sequence[str] = ("education", LABEL, TARGET)) -> DataFrame:
+    """Model-ready rows of each target, with the split that suits it, one below the other."""
+    df = read_table(spark, tables_dir, TABLE)
+    parts = [tr.prepare_target(df, t, ROW_ID, exclude=["customer_id"], categorical=CATEGORIES, test_size=TEST_SIZE, seed=SEED) for t in targets]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def prepare_customer_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready rows: split, imputed numbers and dummies learned from training rows, label."""
     from pyspark.ml import PipelineModel
@@ -315,3 +384,17 @@ def train_customer_models(spark: SparkSession, tables_dir: str,
     split = classification_split(spark, tables_dir)
     return training_run(split, MEASURES, CATEGORIES, LABEL,
                         output or source_output_dir(spark, "train_customer_models", tables_dir))
+
+
+def train_spending_models(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The full run for the spending score: compare three regressors, tune a forest, evaluate it on the
+    holdout, rank its features and save it."""
+    from sparkprep.plans.workflow import training_run
+    summary = training_run(regression_split(spark, tables_dir), REG_FEATURES, CATEGORIES, TARGET,
+                           output or source_output_dir(spark, "train_spending_models", tables_dir))
+    wanted = {("compare", "cv_mean"): "leaderboard", ("importance", "importance"): "importance"}
+    section = F.when(F.col("stage") == "tune", "setting").when(F.col("stage") == "evaluate", "holdout")
+    for (stage, metric), name in wanted.items():
+        section = section.when((F.col("stage") == stage) & (F.col("metric") == metric), name)
+    named = F.when(F.col("stage").isin("tune", "evaluate"), F.col("metric")).otherwise(F.col("item"))
+    return summary.select(section.alias("section"), named.alias("name"), "value").where("section is not null and name != 'cv_mean'")

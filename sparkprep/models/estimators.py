@@ -3,7 +3,7 @@
 * forests: MLlib forests with 100 trees, depth up to MLlib's cap of 30 (the
   counterpart of "no limit"), sqrt features per split for classification and
   all features for regression, seed 42;
-* logistic regression: L2 penalty ``0.5 |w|^2 + C * sum(log loss)``; MLlib
+* logistic regression: L2 penalty ``0.5 |w|^2 + C * sum(log loss)``, or L1 with ``sum |w|``; MLlib
   minimizes ``mean(loss) + regParam / 2 * |w|^2``, the same optimum with
   ``regParam = 1 / (C * n)`` and no internal standardization;
 * linear regression: ordinary least squares (no penalty, normal equations);
@@ -42,10 +42,12 @@ def forest_regressor(num_trees: int = 100, max_depth: int | None = None,
                                  maxMemoryInMB=1024, cacheNodeIds=True)
 
 
-def logistic_regression(n_rows: int, c: float = 1.0, max_iter: int = 1000,
+def logistic_regression(n_rows: int, c: float = 1.0, penalty: str = "l2", max_iter: int = 1000,
                         features: str = FEATURES) -> LogisticRegression:
+    if penalty not in ("l1", "l2"):
+        raise ValueError(f"unknown penalty {penalty!r}")
     return LogisticRegression(featuresCol=features, labelCol=LABEL, maxIter=max_iter,
-                              regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0,
+                              regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=float(penalty == "l1"),
                               standardization=False, fitIntercept=True, tol=1e-6)
 
 

@@ -9,13 +9,14 @@ with the drawn weights as literals, so it runs in the JVM, is saved with the
 model, and a linear model on ``z`` plays the kernel machine:
 
 * classification: ``LinearSVC`` (hinge loss, L2), one-vs-rest above two classes;
-* regression: epsilon-insensitive loss with an L2 penalty, minimized by full-
-  batch subgradient steps where each step is one distributed aggregate.
+* regression: epsilon-insensitive loss with an L2 penalty, minimized by Newton steps
+  (:mod:`sparkprep.models.newton`), each one distributed aggregate.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.models.features import quote, sql_literal
+from sparkprep.models.newton import Fit, MarginLoss, fit_together
 
 RFF_PREFIX = "__rff_"
 RFF_FEATURES = "rff_features"
@@ -45,6 +47,11 @@ class FourierMap:
     def output_columns(self) -> list[str]:
         return [f"{RFF_PREFIX}{i}" for i in range(self.components)]
 
+    def expand(self, x: np.ndarray) -> np.ndarray:
+        """The same map as :meth:`select_sql`, for blocks of rows without gaps."""
+        x = (x - np.array(self.means)) / np.array(self.scales)
+        return math.sqrt(2.0 / self.components) * np.cos(x @ self.weights.T + self.offsets)
+
     def select_sql(self) -> str:
         """One array expression: z = sqrt(2/D) cos(b + W x) over the standardized x.
 
@@ -112,63 +119,16 @@ class LinearScorer:
                                         f"{terms}) AS {quote(self.output)} FROM __THIS__")
 
 
-def fit_epsilon_svr(train: DataFrame, columns: list[str], label: str, c: float = 1.0,
-                    epsilon: float = 0.1, iterations: int = 80, step: float = 1.0,
-                    features: str = RFF_FEATURES, patience: int = 15) -> LinearScorer:
-    """Minimize ``0.5 |w|^2 + C * sum(max(0, |y - w.z - b| - epsilon))``.
+def fit_epsilon_svr(rows: DataFrame, fourier: FourierMap, c: float = 1.0, epsilon: float = 0.1,
+                    folds: Sequence[int | None] = (None,)) -> list[Fit]:
+    """Minimize ``0.5 |w|^2 + C * sum(max(0, |y - w.z - b| - epsilon))``, once for each fold to leave out.
 
-    Each step is one distributed aggregate: rows are grouped by the sign of
-    their subgradient and ``Summarizer`` sums their feature vectors, so only
-    two vectors of length D come back.  The weights enter the plan as one
-    array literal, so every step reuses the same compiled code.  Steps use
-    Adam moments on the mean-normalized objective; the best iterate seen is kept,
-    and the search stops after ``patience`` steps without a gain of 0.01%.
+    ``rows`` come from :func:`sparkprep.models.newton.as_rows`.  All folds share the passes over the data, and
+    each fit ends when its objective is within 0.1% of the bound that its dual gives.
     """
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.stat import Summarizer
-    data = (train.select(features, vector_to_array(features).alias("__z"),
-                         F.col(quote(label)).cast("double").alias("__y"))
-                 .where(F.col("__y").isNotNull()))
-    n = data.count()
-    if n == 0:
-        raise ValueError("no training rows with a target")
-    dim = len(columns)
-    w = np.zeros(dim)
-    b = float(data.agg(F.avg("__y")).first()[0])
-    m1 = np.zeros(dim + 1)
-    m2 = np.zeros(dim + 1)
-    beta1, beta2 = 0.9, 0.999
-    best, best_step = (math.inf, w.copy(), b), 0
-    lam = 1.0 / (c * n)  # the same optimum as the C-weighted sum, divided by C * n
-    for t in range(1, iterations + 1):
-        weights = F.array(*[F.lit(float(x)) for x in w])
-        dot = F.aggregate(F.zip_with("__z", weights, lambda a, v: a * v), F.lit(0.0),
-                          lambda acc, v: acc + v)
-        r = F.col("__y") - (dot + F.lit(b))
-        sign = F.when(r > epsilon, 1.0).when(r < -epsilon, -1.0).otherwise(0.0)
-        rows = (data.select(features, sign.alias("s"),
-                            F.greatest(F.abs(r) - epsilon, F.lit(0.0)).alias("loss"))
-                    .groupBy("s")
-                    .agg(Summarizer.sum(F.col(features)).alias("g"),
-                         F.count(F.lit(1)).alias("k"), F.sum("loss").alias("loss"))
-                    .collect())
-        g = np.zeros(dim)
-        gb, loss = 0.0, 0.0
-        for row in rows:
-            loss += row["loss"]
-            if row["s"] != 0:
-                g += row["s"] * row["g"].toArray()
-                gb += row["s"] * row["k"]
-        objective = 0.5 * lam * float(w @ w) + loss / n
-        if objective < best[0] * (1 - 1e-4):
-            best, best_step = (objective, w.copy(), b), t
-        elif t - best_step >= patience:
-            break
-        grad = np.concatenate([lam * w - g / n, [-gb / n]])
-        m1 = beta1 * m1 + (1 - beta1) * grad
-        m2 = beta2 * m2 + (1 - beta2) * grad * grad
-        update = step * (m1 / (1 - beta1 ** t)) / (np.sqrt(m2 / (1 - beta2 ** t)) + 1e-8)
-        w = w - update[:dim]
-        b = b - float(update[dim])
-    _, w, b = best
-    return LinearScorer(list(columns), [float(x) for x in w], float(b))
+    spread = rows.agg(F.stddev_pop("label")).first()[0] or 1.0
+    return fit_together(rows, [Fit(c, fold=f) for f in folds], MarginLoss(epsilon), fourier.expand, width=spread)
+
+
+def scorer(fit: Fit, fourier: FourierMap) -> LinearScorer:
+    return LinearScorer(fourier.output_columns(), fit.weights[:-1].tolist(), float(fit.weights[-1]))

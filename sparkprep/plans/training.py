@@ -11,11 +11,13 @@ whatever the input's partitioning.
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import math
 import statistics
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -25,18 +27,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import col
+from sparkprep.functions.columns import col, numeric_columns, require_columns, string_columns
+from sparkprep.functions.missing import is_missing
 from sparkprep.models import estimators as est
 from sparkprep.models.features import FEATURES, LABEL, FeaturePlan, fit_feature_plan
 from sparkprep.models.forest_grid import require_rows_to_split, score_cuts
-from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_map
-from sparkprep.operators.split import kfold
+from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_map, scorer
+from sparkprep.models.newton import as_rows, fit_logistic_path, fold_scores
+from sparkprep.operators.profile import infer_tasks
+from sparkprep.operators.split import kfold, train_test_split
 
 ROWS_PER_FIT_PARTITION = 500_000
 # Small tables: forests pay one job per tree level, so a few partitions beat many
 # (measured with single fits and with eight concurrent fits).
 MIN_FIT_PARTITIONS = 4
 MODEL_NAMES = ("random_forest", "logistic_regression", "svm")
+REGRESSOR_NAMES = ("random_forest", "linear_regression", "svr")
 
 
 @dataclass
@@ -74,9 +80,9 @@ def make_estimator(name: str, task: str, n_rows: int, classes: int = 2, **params
         if name == "random_forest":
             return est.forest_classifier(**params)
         if name == "logistic_regression":
-            return est.logistic_regression(n_rows)
+            return est.logistic_regression(n_rows, **params)
         if name == "svm":
-            return est.linear_svc(n_rows, classes, features=RFF_FEATURES)
+            return est.linear_svc(n_rows, classes, features=RFF_FEATURES, **params)
     else:
         if name == "random_forest":
             return est.forest_regressor(**params)
@@ -100,13 +106,12 @@ def fit_model(train: DataFrame, name: str, task: str, numeric: list[str], catego
             fmap = fit_fourier_map(prepared, plan.input_columns(),
                                    components=params.pop("components", 100))
             extra = fmap.stages()
-            prepared = PipelineModel(extra).transform(prepared)
         if name == "svr":
-            prepared = prepared.persist()
-            scorer = fit_epsilon_svr(prepared, fmap.output_columns(), LABEL, **params)
-            prepared.unpersist()
-            model_stages = [scorer.stage()]
+            rows = as_rows(prepared, FEATURES, LABEL).persist()
+            model_stages = [scorer(fit_epsilon_svr(rows, fmap, **params)[0], fmap).stage()]
+            rows.unpersist()
         else:
+            prepared = PipelineModel(extra).transform(prepared) if extra else prepared
             classes = len(plan.label_values or [])
             min_split = params.get("min_split", 2)
             estimator = make_estimator(name, task, n, classes,
@@ -252,8 +257,11 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
     Features (medians, dummy levels, label classes) are learned once per fold
     from that fold's training rows and shared by every spec of a plain
     estimator; fits are independent Spark jobs run ``parallelism`` at a time.
+    Support vector regression fits all folds in the same passes over the rows, with
+    features learned from all of them.
     """
     shared = any(sp["name"] in SHARED_PREP_MODELS for sp in specs)
+    together = [i for i, sp in enumerate(specs) if sp["name"] == "svr"]
     with prepared_folds(train, task, numeric, categorical, label, folds, seed,
                         parallelism if shared else 0) as (assigned, prepared):
         def run(job):
@@ -271,14 +279,79 @@ def cross_validate(train: DataFrame, specs: list[dict], task: str, numeric: list
             return i, f, (accuracy_of(pred, label) if task == "classification"
                           else neg_mse_of(pred, label))
 
-        jobs = [(i, f) for i in range(len(specs)) for f in range(folds)]
+        jobs = [(i, f) for i in range(len(specs)) if i not in together for f in range(folds)]
         scores = [[0.0] * folds for _ in specs]
+        for i in together:
+            params = {k: v for k, v in specs[i].items() if k != "name"}
+            scores[i] = _svr_fold_scores(assigned, numeric, categorical, label, folds, **params)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for i, f, s in pool.map(run, jobs):
                 scores[i][f] = s
         return scores
 
 
+def _fold_rows(assigned: DataFrame, task: str, numeric: list[str], categorical: list[str], label: str):
+    """Training rows with features learned from all of them, and the feature plan."""
+    known = assigned.where(col(label).isNotNull())
+    plan = fit_feature_plan(known, numeric, categorical, label=label, classification=task == "classification")
+    return PipelineModel(plan.stages()).transform(known), plan
+
+
+def _svr_fold_scores(assigned: DataFrame, numeric: list[str], categorical: list[str], label: str, folds: int,
+                     components: int = 100, **params) -> list[float]:
+    prepared, plan = _fold_rows(assigned, "regression", numeric, categorical, label)
+    fourier = fit_fourier_map(prepared, plan.input_columns(), components=components)
+    rows = as_rows(prepared, FEATURES, LABEL, "__fold").persist()
+    try:
+        fits = fit_epsilon_svr(rows, fourier, folds=range(folds), **params)
+        return fold_scores(rows, fits, False, fourier.expand)
+    finally:
+        rows.unpersist()
+
+
+def logistic_grid_scores(train: DataFrame, settings: list[dict], numeric: list[str], categorical: list[str], label: str,
+                         folds: int = 3, seed: int = 42) -> list[float]:
+    """Mean fold accuracy of each setting (``penalty``, ``c``) of a logistic regression with two classes.
+
+    All penalties and folds are fitted in the same passes, along a path of rising ``c``.
+    """
+    settings = [{"penalty": "l2", "c": 1.0} | s for s in settings]
+    if odd := {k for s in settings for k in s} - {"penalty", "c"}:
+        raise ValueError(f"unknown settings of a logistic regression: {sorted(odd)}")
+    assigned = kfold(train, folds, seed, stratify=label, fold_col="__fold")
+    prepared, plan = _fold_rows(assigned, "classification", numeric, categorical, label)
+    if len(plan.label_values) != 2:
+        raise ValueError(f"{label!r} has {len(plan.label_values)} classes, not two")
+    rows = as_rows(prepared, FEATURES, LABEL, "__fold").persist()
+    try:
+        fits = fit_logistic_path(rows, [s["penalty"] for s in settings], [s["c"] for s in settings], list(range(folds)))
+        wanted = [fits[s["penalty"], s["c"], f] for s in settings for f in range(folds)]
+        scores = fold_scores(rows, wanted, True)
+        return [statistics.fmean(scores[i:i + folds]) for i in range(0, len(scores), folds)]
+    finally:
+        rows.unpersist()
+
+
+def tune_model(train: DataFrame, name: str, task: str, numeric: list[str], categorical: list[str], label: str,
+               grid: dict[str, Sequence] | None, folds: int = 3, seed: int = 42) -> tuple[list[tuple[dict, float, bool]], FittedModel]:
+    """Score every combination of the grid's values on the same folds and refit the best on all rows.
+
+    Returns (setting, mean score, whether it is the best) in listed order, the last name varying fastest; the
+    earliest wins a tie.  A model without a grid is an error.
+    """
+    if not grid:
+        raise ValueError(f"no grid of settings for {name!r}")
+    settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    if name == "logistic_regression" and task == "classification":
+        means = logistic_grid_scores(train, settings, numeric, categorical, label, folds, seed)
+    else:
+        scores = cross_validate(train, [{"name": name} | s for s in settings], task, numeric, categorical, label, folds, seed)
+        means = [statistics.fmean(s) for s in scores]
+    best = best_index(means)
+    model = fit_model(train, name, task, numeric, categorical, label, **settings[best])
+    return [(s, m, i == best) for i, (s, m) in enumerate(zip(settings, means))], model
+
+
 def forest_grid_scores(train: DataFrame, settings: list[tuple], task: str, numeric: list[str],
                        categorical: list[str], label: str, folds: int = 3, seed: int = 42,
                        parallelism: int = 8) -> list[float]:
@@ -311,6 +384,42 @@ def summarize(scores: list[float]) -> tuple[float, float]:
     return statistics.fmean(scores), 2 * statistics.pstdev(scores)
 
 
+def compare_models(train: DataFrame, task: str, numeric: list[str], categorical: list[str], label: str,
+                   names: Sequence[str] | None = None, folds: int = 5, seed: int = 42) -> list[tuple]:
+    """Name, mean score, spread and best mark of each model, all scored on the same folds."""
+    names = names or (MODEL_NAMES if task == "classification" else REGRESSOR_NAMES)
+    scores = cross_validate(train, [{"name": n} for n in names], task, numeric, categorical, label, folds, seed)
+    summary = [summarize(s) for s in scores]
+    best = best_index([m for m, _ in summary])
+    return [(n, *summary[i], i == best) for i, n in enumerate(names)]
+
+
+def target_task(df: DataFrame, target: str) -> str:
+    """'classification' or 'regression', from the target's type and values; an absent target is an error."""
+    require_columns(df, [target], strict=True)
+    return infer_tasks(df.select(col(target))).first()["task"]
+
+
+def prepare_target(df: DataFrame, target: str, keep: list[str], exclude: list[str], categorical: list[str],
+                   test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Model-ready rows of one target: the columns of ``keep``, task, split, label and features.
+
+    Rows without the target are left out.  The split is stratified for classification and random for regression.
+    Features are the other numeric columns but those of ``exclude``, then indicators of the text columns; gaps and levels
+    are learned from training rows.
+    """
+    task = target_task(df, target)
+    known = df.where(~is_missing(df, target))
+    split = train_test_split(known, test_size, seed, stratify=target if task == "classification" else None)
+    numeric = [c for c in numeric_columns(df) if c != target and c not in exclude]
+    plan = fit_feature_plan(split.where("split = 'train'").drop("split"), numeric, [c for c in categorical if c != target])
+    out = PipelineModel(plan.stages()).transform(split)
+    text = target in string_columns(df)
+    value = lambda here, kind: (col(target) if here else F.lit(None)).cast(kind)
+    return out.select(F.lit(target).alias("target"), F.lit(task).alias("task"), *[col(c) for c in keep], "split",
+                      value(not text, "double").alias("number_label"), value(text, "string").alias("text_label"), vector_to_array(FEATURES).alias("features"))
+
+
 def best_index(means: list[float]) -> int:
     """Index of the highest mean; the earliest wins a tie."""
     best = 0
