@@ -1,233 +1,162 @@
-"""Exact quantiles (linear interpolation) that scale past one task's memory.
-
-``percentile`` in Spark keeps every distinct value of a group in one buffer,
-which is fine for small groups and fatal for a column of 10^12 rows.  This
-module answers small groups with it directly and large ones by narrowing:
-
-0. one count per group decides: groups small enough go to ``percentile``;
-1. ``percentile_approx`` (a mergeable sketch, partially aggregated on every
-   partition) gives values just below and just above each wanted rank;
-2. one aggregate counts, per wanted rank, the rows below that bracket and the
-   rows inside it; a bracket that missed its rank is widened;
-3. once a bracket holds few distinct values, their counts are brought back
-   and the exact order statistics are read off.  Otherwise the sketch is run
-   again on the rows inside the bracket only, and so on.
-
-Every pass is a distributed aggregate with map-side combining, so a hot key or
-a column full of repeats never lands whole in one task.  Results are small
-(one value per group, column and probability) and come back to the driver.
+"""Exact quantiles (linear interpolation) by radix selection.
+
+A number's bits, read as a whole number, sort like the number itself once negative ones are turned over.  The first
+pass counts values by their leading 16 bits, which tells for every wanted rank the group of values it lies in.
+The next pass counts only those groups by their next 16 bits, and so on.  Four passes always suffice; a group
+that turns out to hold a single value ends the search early, so measures with a few decimals take two.
+
+Each pass reads the numeric columns side by side and sends on at most 65,536 counts a task and wanted group, whatever
+the number of rows, so neither a hot value nor a hot group of rows gathers in one place.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkprep.functions.columns import col
 from sparkprep.functions.missing import present_value
 
-KEY = "__qkey"
-VALUE = "__qvalue"
-TARGET = "__qtarget"
+DIGIT = 16  # bits that a pass tells apart
+GROUP = "__group"
+COUNTS_SCHEMA = "of long, place int, digit long, n long, low long, high long"
+
+_SIGN = np.int64(np.iinfo(np.int64).max)
+
 
-DEFAULT_ACCURACY = 10_000
-# Groups up to this many values are answered by Spark's exact ``percentile``.
-DIRECT_LIMIT = 500_000
-# Largest number of (target, distinct value) rows brought back at the end.
-BRACKET_LIMIT = 200_000
-# The bracket lookup (one row per open target) is broadcast up to this size.
-BROADCAST_ROWS = 1_000_000
+def _ordered(values: np.ndarray) -> np.ndarray:
+    """Numbers as whole numbers in the same order; 0.0 and -0.0 are one."""
+    bits = (values + 0.0).view(np.int64)
+    return bits ^ ((bits >> 63) & _SIGN)
 
 
-def _long_values(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per (group, column, present value); NaN and null are dropped."""
-    pairs = [F.struct(F.lit(c).alias("c"), present_value(df, c, as_double=True).alias("v"))
-             for c in columns]
-    return (df.select(*[col(g) for g in group_cols], F.explode(F.array(*pairs)).alias("__p"))
-              .select(*[col(g) for g in group_cols],
-                      F.col("__p.c").alias(KEY), F.col("__p.v").alias(VALUE))
-              .where(F.col(VALUE).isNotNull()))
+def _number(ordered: int) -> float:
+    bits = np.int64(ordered)
+    return float((bits ^ ((bits >> 63) & _SIGN)).view(np.float64))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    sizes: dict[str, int] | None = None, **kwargs
-                    ) -> dict[str, list[float | None]]:
+def _count(values: DataFrame, columns: int, level: int, wanted: set[tuple[int, int, int]] | None) -> list:
+    """Values, and the smallest and largest of them, by group of rows, column and leading bits.
+
+    ``wanted`` names the (group, column, leading bits of the pass before) that matter.
+    """
+    shift = 64 - DIGIT * (level + 1)
+    known: dict[int, np.ndarray] = {}
+    for place in range(columns):
+        # A pair that only looks wanted does no harm, so one number for both is enough.
+        keys = [(of, digit) for of, p, digit in wanted or () if p == place]
+        known[place] = _mixed(*np.array(keys, np.int64).reshape(-1, 2).T)
+
+    def run(batches):
+        for batch in batches:
+            of = batch[GROUP].to_numpy()
+            parts = []
+            for place in range(columns):
+                column = batch[place + 1]
+                there = ~np.isnan(values := column.to_numpy(zero_copy_only=False))
+                ordered, own = _ordered(values[there]), of[there]
+                if wanted is not None:
+                    asked = np.isin(_mixed(own, ordered >> (shift + DIGIT)), known[place])
+                    ordered, own = ordered[asked], own[asked]
+                order = np.lexsort((ordered, own)) if own.any() else np.argsort(ordered)
+                ordered, own = ordered[order], own[order]
+                digit = ordered >> shift
+                first = np.flatnonzero(np.append(True, (digit[1:] != digit[:-1]) | (own[1:] != own[:-1]))[:len(digit)])
+                last = np.append(first[1:], len(digit))[:len(first)] - 1
+                parts.append((own[first], np.full(len(first), place, np.int32), digit[first], last - first + 1, ordered[first], ordered[last]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], ["of", "place", "digit", "n", "low", "high"])
+
+    return values.mapInArrow(run, COUNTS_SCHEMA).groupBy("of", "place", "digit").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).collect()
+
+
+def _mixed(of: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return of * np.int64(-7046029254386353131) + digit
+
+
+def order_statistics(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str],
+                     ranks: Callable[[int], Iterable[int]]) -> dict[tuple, tuple[int, dict[int, float]]]:
+    """Values at chosen ranks: ``{(group of rows, column): (number of present values, {rank: value})}``.
+
+    ``ranks(n)`` gives the wanted 0-based ranks among n present values.  Groups are tuples of the grouping
+    columns' values; those without present values are left out.
+    """
+    if not columns:
+        return {}
+    group = F.xxhash64(*[col(g) for g in group_cols], F.array(*[col(g).isNull() for g in group_cols])) if group_cols else F.lit(0).cast("long")
+    numbers = [present_value(df, c, as_double=True).alias(f"v{i}") for i, c in enumerate(columns)]
+    names = {0: ()}
+    if group_cols:
+        found = df.select(group.alias(GROUP), *[col(g) for g in group_cols]).distinct().collect()
+        names = {r[0]: tuple(r[1:]) for r in found}
+    values = df.select(group.alias(GROUP), *numbers)
+    result: dict[tuple, tuple[int, dict[int, float]]] = {}
+    # (group, column, leading bits) -> wanted rank -> rank among the values that start with these bits
+    searching: dict[tuple[int, int, int], dict[int, int]] | None = None
+    for level in range(64 // DIGIT):
+        counts: dict[tuple, list] = {}
+        for r in _count(values, len(columns), level, None if searching is None else set(searching)):
+            # Before the first pass all values of a column are one group of leading bits.
+            key = (r["of"], r["place"], r["digit"] >> DIGIT if level else 0)
+            counts.setdefault(key, []).append((r["digit"], r["n"], r["low"], r["high"]))
+        if searching is None:
+            searching = {}
+            for key, rows in counts.items():
+                total = sum(n for _, n, _, _ in rows)
+                searching[key] = {k: k for k in ranks(total)}
+                result[key[:2]] = total, {}
+        onward: dict[tuple[int, int, int], dict[int, int]] = {}
+        for key, wanted in searching.items():
+            below = 0
+            for digit, n, low, high in sorted(counts[key]):
+                for rank, within in wanted.items():
+                    if below <= within < below + n:
+                        if low == high:
+                            result[key[:2]][1][rank] = _number(low)
+                        else:
+                            onward.setdefault((*key[:2], digit), {})[rank] = within - below
+                below += n
+        searching = onward
+        if not searching:
+            break
+    return {(names[of], columns[place]): found for (of, place), found in result.items()}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles of each column over its present values.
 
     Returns ``{column: [value per prob]}``; an all-missing column gives Nones.
-    ``sizes`` (present values per column), when the caller already counted
-    them, saves the counting pass.
     """
-    known = {(c,): n for c, n in sizes.items()} if sizes is not None else None
-    res = exact_quantiles_by(df, [], columns, probs, known_sizes=known, **kwargs)
-    return {c: res.get((), {}).get(c, [None] * len(probs)) for c in columns}
+    found = exact_quantiles_by(df, [], columns, probs)
+    return {c: found.get((), {}).get(c, [None] * len(probs)) for c in columns}
 
 
 def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str],
-                       probs: Sequence[float], *, accuracy: int = DEFAULT_ACCURACY,
-                       direct_limit: int = DIRECT_LIMIT,
-                       bracket_limit: int = BRACKET_LIMIT,
-                       known_sizes: dict[tuple, int] | None = None
-                       ) -> dict[tuple, dict[str, list]]:
+                       probs: Sequence[float]) -> dict[tuple, dict[str, list]]:
     """Exact quantiles per group and column: ``{group tuple: {column: [values]}}``.
 
-    Groups or columns without present values are absent from the result.
+    Groups or columns without present values are absent from the result.  One entry per group comes back to the
+    driver, so groups should be few, such as labels or channels.
     """
-    probs = [float(p) for p in probs]
-    if not columns or not probs:
-        return {}
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
-    group_cols = list(group_cols)
-    keys = group_cols + [KEY]
-    long = _long_values(df, group_cols, list(columns))
-
-    # A cheap count first: most groups are small enough for the direct answer.
-    if known_sizes is not None:
-        largest = max(known_sizes.values(), default=0)
-    else:
-        sizes = long.groupBy(*keys).agg(F.count(VALUE).alias("n")).collect()
-        largest = max((r["n"] for r in sizes), default=0)
-    if largest == 0:
-        return {}
-    out: dict[tuple, dict[str, list]] = {}
 
-    def put(key: tuple, qi: int, value: float) -> None:
-        group, column = key[:-1], key[-1]
-        out.setdefault(group, {}).setdefault(column, [None] * len(probs))[qi] = value
-
-    if largest <= direct_limit:
-        rows = long.groupBy(*keys).agg(F.percentile(VALUE, probs).alias("q")).collect()
-        for r in rows:
-            key = tuple(r[k] for k in keys)
-            for qi, value in enumerate(r["q"]):
-                put(key, qi, value)
-        return out
-
-    delta = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    first = (long.groupBy(*keys)
-                 .agg(F.count(VALUE).alias("n"),
-                      F.percentile_approx(VALUE, probes, accuracy).alias("a"))
-                 .collect())
-
-    # targets: one per (group, column, order statistic); several probs share them.
-    targets: dict[tuple, dict] = {}
-    wants: list[tuple[tuple, int, int, int, float]] = []
-    for r in first:
-        key = tuple(r[k] for k in keys)
-        n = r["n"]
-        approx = dict(zip(probes, r["a"]))
-        for qi, p in enumerate(probs):
-            pos = p * (n - 1)
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, n - 1)
-            wants.append((key, qi, k0, k1, pos - k0))
-            for k in {k0, k1}:
-                tid = key + (k,)
-                if tid not in targets:
-                    lo = approx[min(1.0, max(0.0, p - delta))]
-                    hi = approx[min(1.0, max(0.0, p + delta))]
-                    targets[tid] = {"key": key, "rank": k, "lo": float(lo), "hi": float(hi),
-                                    "value": None}
-    _resolve_targets(long, keys, targets, accuracy, bracket_limit)
-    for key, qi, k0, k1, frac in wants:
-        v0 = targets[key + (k0,)]["value"]
-        v1 = targets[key + (k1,)]["value"]
-        put(key, qi, v0 if frac == 0 or v0 == v1 else v0 + (v1 - v0) * frac)
-    return out
+    def around(n: int) -> list[int]:
+        return [k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))]
 
-
-def _resolve_targets(long: DataFrame, keys: list[str], targets: dict, accuracy: int,
-                     bracket_limit: int, max_rounds: int = 8) -> None:
-    """Find the exact value at each target rank by counting inside brackets."""
-    spark = long.sparkSession
-    delta = 3.0 / accuracy
-    for _ in range(max_rounds):
-        open_ids = [tid for tid, t in targets.items() if t["value"] is None]
-        if not open_ids:
-            return
-        # Lookup table of the open brackets, one row per target: its size is
-        # (groups x columns x order statistics), checked before broadcasting.
-        key_schema = long.select(*[col(k) for k in keys]).schema
-        lookup_rows = [tuple(targets[tid]["key"]) + (i, targets[tid]["lo"], targets[tid]["hi"])
-                       for i, tid in enumerate(open_ids)]
-        schema = T.StructType(list(key_schema.fields) + [
-            T.StructField(TARGET, T.IntegerType()), T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType())])
-        lookup = spark.createDataFrame(lookup_rows, schema)
-        lookup = lookup.select(*[col(k).alias("__l" + k) for k in keys], TARGET, "lo", "hi")
-        cond = [col(k).eqNullSafe(col("__l" + k)) for k in keys]
-        if len(lookup_rows) <= BROADCAST_ROWS:
-            lookup = F.broadcast(lookup)
-        joined = long.join(lookup, on=cond, how="inner")
-        counts = (joined.groupBy(TARGET)
-                        .agg(F.count_if(F.col(VALUE) < F.col("lo")).alias("below"),
-                             F.count_if(F.col(VALUE).between(F.col("lo"), F.col("hi")))
-                              .alias("inside"),
-                             F.approx_count_distinct(
-                                 F.when(F.col(VALUE).between(F.col("lo"), F.col("hi")),
-                                        F.col(VALUE))).alias("distinct"))
-                        .collect())
-        by_target = {r[TARGET]: r for r in counts}
-        narrow, widen = [], False
-        for i, tid in enumerate(open_ids):
-            t = targets[tid]
-            r = by_target[i]
-            # A sketch may miss by more than its stated error; fall back to the
-            # last bracket known to hold the rank (at first, the whole range).
-            if r["below"] > t["rank"]:
-                t["lo"], widen = t.get("safe_lo", -math.inf), True
-            elif r["below"] + r["inside"] <= t["rank"]:
-                t["hi"], widen = t.get("safe_hi", math.inf), True
-            else:
-                t["below"], t["inside"], t["distinct"] = r["below"], r["inside"], r["distinct"]
-                t["safe_lo"], t["safe_hi"] = t["lo"], t["hi"]
-                narrow.append(i)
-        if widen:
-            continue
-        small = [i for i in narrow if targets[open_ids[i]]["distinct"] <= bracket_limit // 2]
-        if sum(targets[open_ids[i]]["distinct"] for i in small) <= bracket_limit and small:
-            picked = set(small)
-            hist = (joined.where(F.col(TARGET).isin(list(picked))
-                                 & F.col(VALUE).between(F.col("lo"), F.col("hi")))
-                          .groupBy(TARGET, VALUE).count()
-                          .collect())
-            per: dict[int, list] = {}
-            for r in hist:
-                per.setdefault(r[TARGET], []).append((r[VALUE], r["count"]))
-            for i in picked:
-                t = targets[open_ids[i]]
-                seen = t["below"]
-                for value, cnt in sorted(per.get(i, [])):
-                    seen += cnt
-                    if seen > t["rank"]:
-                        t["value"] = value
-                        break
-            continue
-        # Brackets still too wide: sketch again, on the bracket rows only.
-        probes = {}
-        for i in narrow:
-            t = targets[open_ids[i]]
-            q = (t["rank"] - t["below"]) / max(t["inside"] - 1, 1)
-            probes[i] = (min(1.0, max(0.0, q - delta)), min(1.0, max(0.0, q + delta)))
-        plist = sorted({v for pair in probes.values() for v in pair})
-        sketches = (joined.where(F.col(VALUE).between(F.col("lo"), F.col("hi")))
-                          .groupBy(TARGET)
-                          .agg(F.percentile_approx(VALUE, plist, accuracy).alias("a"))
-                          .collect())
-        for r in sketches:
-            i = r[TARGET]
-            if i not in probes:
-                continue
-            approx = dict(zip(plist, r["a"]))
-            t = targets[open_ids[i]]
-            t["lo"], t["hi"] = float(approx[probes[i][0]]), float(approx[probes[i][1]])
-    missing = [tid for tid, t in targets.items() if t["value"] is None]
-    if missing:
-        raise RuntimeError(f"exact quantile search did not converge for {len(missing)} targets")
+    out: dict[tuple, dict[str, list]] = {}
+    for (group, column), (n, at) in order_statistics(df, group_cols, columns, around).items():
+        quantiles = []
+        for p in probs:
+            place = p * (n - 1)
+            low, high = at[math.floor(place)], at[math.ceil(place)]
+            quantiles.append(low if low == high else low + (high - low) * (place - math.floor(place)))
+        out.setdefault(group, {})[column] = quantiles
+    return out

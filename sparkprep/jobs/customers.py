@@ -13,7 +13,8 @@ from sparkprep.plans.reports import write_report
 from sparkprep.session import source_output_dir
 from sparkprep.sources.csv_files import read_csv, write_csv
 from sparkprep.sources.snapshots import merge_snapshot
-from sparkprep.sources.tables import read_table, write_table
+from sparkprep.sources.tables import read_table, table_path, write_table
+from sparkprep.streaming.snapshot import follow_snapshot
 
 TABLE = "customer_profiles"
 # Column names and SQL types of the customer profiles, in schema order.
@@ -340,6 +341,14 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC NU
   {', '.join(f'{c} DESC NULLS LAST' for c in COLUMNS if c not in ('customer_id', 'ingested_at'))}) = 1"""
 
 
+def stream_latest_customer_snapshot(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The same snapshot, kept up to date from the profile records read as a stream."""
+    folder = output or source_output_dir(spark, "stream_latest_customer_snapshot", tables_dir)
+    files = table_path(tables_dir, TABLE)[:-1] + "[t]"  # as a pattern, the path may be a folder or a single file
+    return follow_snapshot(spark, files, customers(spark, tables_dir).schema, f"{folder}/progress",
+                           f"{folder}/snapshot", key="customer_id", version="ingested_at")
+
+
 def export_customer_csv(spark: SparkSession, tables_dir: str,
                         output: str | None = None) -> DataFrame:
     """Write the profiles as headed CSV, replacing the folder; return them read back."""

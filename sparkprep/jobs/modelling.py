@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.missing import present_value
+from sparkprep.operators.features import HISTORY_FEATURES, history_at
 from sparkprep.operators.metrics import holdout_comparison, regression_metrics
 from sparkprep.operators.split import train_test_split
 from sparkprep.plans import training as tr
@@ -298,6 +299,17 @@ def retrain_high_value_model(spark: SparkSession, tables_dir: str, folder: str |
     return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, accuracy double, kept boolean")
 
 
+def predict_repeat_customers(spark: SparkSession, tables_dir: str, train_at: str = "2024-07-01", predict_at: str = "2024-10-01",
+                             days: int = 90, path: str | None = None) -> DataFrame:
+    """Chance that each customer buys again within ``days``, learned from how it went at an earlier date."""
+    history = history_at(read_table(spark, tables_dir, "purchases"), [train_at, predict_at], days).persist()
+    train, now = (history.where(F.col("cutoff") == at) for at in (train_at, predict_at))
+    model = tr.fit_model(train, "random_forest", "classification", HISTORY_FEATURES, [], "bought_again", max_depth=10)
+    tr.save_model(model, path or source_output_dir(spark, "repeat_customer_model", tables_dir))
+    scored = tr.predict(model, now, keep=["customer_id", "purchases", "total_amount", "last_purchase_at", "bought_again"])
+    return scored.withColumnRenamed("bought_again", "label")
+
+
 def evaluate_model(model: tr.FittedModel, test: DataFrame) -> DataFrame:
     """Holdout metrics by the task stored with the model, long form."""
     label = model.plan.label

@@ -8,11 +8,13 @@ needs and returns a DataFrame.  Jobs whose purpose is to produce a table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkprep.jobs import sql_text as sq
 from sparkprep.operators import clean, dates, outliers, profile
 from sparkprep.operators.approx import (approx_distinct, approx_fill_median,
                                         approx_outliers, approx_quantiles)
+from sparkprep.operators.drift import drift_by_period
 from sparkprep.plans.preprocess import preprocess_table
 from sparkprep.session import source_output_dir
 from sparkprep.sources.tables import read_table
@@ -324,3 +326,48 @@ def approx_median_fill_purchases(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_purchase_iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IQR outlier listing of amount, quantity, discount with approximate quartiles."""
     return approx_outliers(purchases(spark, tables_dir), MEASURES, ["purchase_id"])
+
+
+def purchase_outlier_report_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, IQR bounds and outlier count of the amount for every sales channel as stored."""
+    return outliers.outlier_report_by(read_table(spark, tables_dir, TABLE), "channel", "amount")
+
+
+PURCHASE_OUTLIER_REPORT_BY_CHANNEL_SQL = f"""
+WITH v AS (SELECT channel, CASE WHEN NOT isnan(amount) THEN amount END AS a FROM {TABLE}),
+q AS (SELECT channel, quantile_cont(a, 0.25) AS q1, quantile_cont(a, 0.75) AS q3 FROM v GROUP BY channel),
+b AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM q)
+SELECT b.channel, count(a) AS amounts, q1, q3, lower_bound, upper_bound,
+       count(*) FILTER (a < lower_bound OR a > upper_bound) AS outliers
+FROM b JOIN v ON v.channel IS NOT DISTINCT FROM b.channel GROUP BY ALL"""
+
+DRIFT_COLUMNS = ["amount", "quantity", "discount", "channel", "category", "payment_method"]
+
+
+def purchase_drift_report(spark: SparkSession, tables_dir: str, baseline_year: int = 2023) -> DataFrame:
+    """Drift of six columns in each month of the year after ``baseline_year``, against that year."""
+    df = read_table(spark, tables_dir, TABLE).select("purchase_id", "event_ts", *DRIFT_COLUMNS).distinct()
+    year, month = F.year("event_ts"), F.month("event_ts")
+    period = F.when(year == baseline_year, 0).when(year == baseline_year + 1, month)
+    report = drift_by_period(df, period, 12, DRIFT_COLUMNS)
+    return report.select(F.make_date(F.lit(baseline_year + 1), "period", F.lit(1)).alias("month"), "column_name", "rows", "drift")
+
+
+PURCHASE_DRIFT_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (purchase_id) * FROM {TABLE} WHERE year(event_ts) IN (2023, 2024)),
+m AS (SELECT *, CASE WHEN year(event_ts) = 2024 THEN date_trunc('month', event_ts)::DATE END AS month FROM p),
+x AS ({' UNION ALL '.join(f"SELECT month, '{c}' AS c, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS v FROM m" for c in DRIFT_COLUMNS[:3])}),
+r AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY v) AS r, count(*) OVER (PARTITION BY c) AS n
+      FROM x WHERE month IS NULL AND v IS NOT NULL),
+cuts AS (SELECT c, k, min(v) AS cut FROM r, range(1, 10) t(k) WHERE 10 * r >= k * n GROUP BY c, k),
+a AS (SELECT c, list(cut) AS cuts FROM cuts GROUP BY c),
+bins AS (SELECT month, c, CASE WHEN v IS NOT NULL THEN len(list_filter(cuts, lambda u: u < v))::VARCHAR END AS bin FROM x LEFT JOIN a USING (c)
+         {' '.join(f"UNION ALL SELECT month, '{c}', {c} FROM m" for c in DRIFT_COLUMNS[3:])}),
+n AS (SELECT month, c, bin, count(*) AS n FROM bins GROUP BY ALL),
+total AS (SELECT month, c, sum(n) AS total FROM n GROUP BY ALL),
+every AS (SELECT t.month, t.c, t.total, b.bin FROM total t JOIN (SELECT DISTINCT c, bin FROM n) b USING (c) WHERE t.month IS NOT NULL),
+s AS (SELECT e.month, e.c, e.total, greatest(coalesce(q.n, 0) / e.total, 0.0001) AS q, greatest(coalesce(p.n, 0) / t.total, 0.0001) AS p
+      FROM every e JOIN total t ON t.c = e.c AND t.month IS NULL
+      LEFT JOIN n q ON q.month = e.month AND q.c = e.c AND q.bin IS NOT DISTINCT FROM e.bin
+      LEFT JOIN n p ON p.month IS NULL AND p.c = e.c AND p.bin IS NOT DISTINCT FROM e.bin)
+SELECT month, c AS column_name, total::BIGINT AS rows, sum((q - p) * ln(q / p)) AS drift FROM s GROUP BY ALL"""

@@ -112,16 +112,19 @@ def missing_stats(df: DataFrame, only_missing: bool = False, with_total: bool =
 def duplicate_counts(df: DataFrame, id_column: str | None = None) -> dict:
     """Rows, distinct rows and (optionally) ids that occur on more than one row.
 
-    One ``groupBy`` over all columns (copies collapse map-side) feeds both counts.
+    Only 16-byte fingerprints of the rows are shuffled.  Rows whose fingerprints meet are then compared in
+    full, so long texts move only where a row has a copy.
     """
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    aggs = [F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
-    row = groups.agg(*aggs).first()
-    out = {"rows": row["rows"] or 0, "distinct_rows": row["distinct_rows"] or 0}
+    prints = [F.xxhash64(F.lit(seed), *[col(c) for c in df.columns], F.array(*[col(c).isNull() for c in df.columns])).alias(f"__h{seed}") for seed in (1, 2)]
+    keys = df.select(*prints).groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__copies"))
+    row = keys.agg(F.sum("__copies").alias("rows"), F.count_if(F.col("__copies") == 1).alias("single"), F.count(F.lit(1)).alias("keys")).first()
+    distinct = row["single"]
+    if row["keys"] > row["single"]:
+        met = keys.where("__copies > 1").select("__h1", "__h2")
+        distinct += df.select("*", *prints).join(met, ["__h1", "__h2"], "left_semi").select(*[col(c) for c in df.columns]).distinct().count()
+    out = {"rows": row["rows"] or 0, "distinct_rows": distinct}
     if id_column is not None:
-        ids = (groups.groupBy(col(id_column)).agg(F.sum("__copies").alias("c"))
-                     .where(F.col("c") > 1).count())
-        out["duplicated_ids"] = ids
+        out["duplicated_ids"] = df.groupBy(col(id_column)).count().where("count > 1").count()
     return out
 
 
@@ -170,8 +173,7 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None,
     """Per numeric column: moments plus exact quantiles at ``probs`` (key ``q``)."""
     columns = numeric_columns(df) if columns is None else columns
     stats = _moments(df, columns, missing_out)
-    qs = (exact_quantiles(df, columns, list(probs),
-                          sizes={c: stats[c]["count"] for c in columns}) if columns else {})
+    qs = exact_quantiles(df, columns, list(probs))
     for c in columns:
         stats[c]["q"] = qs[c]
     return stats

@@ -1,42 +1,33 @@
 """Exact, repeatable holdout splits and k-fold assignment.
 
-Rows are ordered by a seeded hash of their whole content, within each class.
-Exact sizes (``ceil(test_size * n)`` test rows, per-class counts by the
-largest-remainder rule, folds differing by at most one row per class) need
-ranks, and a ``row_number`` window per class would put a whole class in one
-task.  Instead:
-
-1. the input gets its hash key and a unique row id and is checkpointed, so the
-   ids stay fixed for every later pass (a retried task recomputes nothing);
-2. a slim copy (class, hash, id) is range-partitioned on that order, so every
-   partition holds one contiguous key range, of bounded size even when one
-   class or one group of identical rows is a third of the table;
-3. per-partition counts give each partition's rank offset, and one streaming
-   pass over the sorted partitions picks out the rows sitting at the cut ranks;
-4. every row is then assigned by comparing its key with those few cut keys, a
-   narrow projection with no shuffle of the full rows.
-
-Identical rows share a hash; they differ only in their id, so which copy falls
-on which side of a cut is arbitrary, and the output multiset is the same for
-any partitioning or row order.
+Rows are ordered by a seeded hash of their whole content, within each class.  Exact sizes
+(``ceil(test_size * n)`` test rows, per-class counts by the largest-remainder rule, folds differing by at most
+one row per class) need the hash at a few ranks, the cuts:
+
+1. one count per class and leading 16 bits of the hash tells the sizes of the classes and in which group of hashes each
+   cut lies; groups that are still large are counted by their next bits;
+2. the hashes of the few groups left, with their counts, give the hash at each cut;
+3. every row is then assigned by comparing its own hash with the cuts, a narrow projection.
+
+Nothing is sorted or written, and the result does not depend on partitions or on the order of rows.  Only equal rows
+share a hash.  Where a cut falls among equal rows, it makes no difference which of them go where, so these are
+reduced to one row with a count and handed out again from there.
 """
 
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from collections.abc import Sequence
+from fractions import Fraction
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkprep.functions.columns import col
-from sparkprep.session import shared_dir
 
-CLASS, H1, H2, ROW_ID = "__class", "__h1", "__h2", "__rid"
-ROWS_PER_RANGE = 5_000_000
+CLASS, H1, H2, SIDE = "__class", "__h1", "__h2", "__side"
+LISTED_ROWS = 50_000  # rows of a group whose hashes are listed
+COPIES_PER_ROW = 100_000  # equal rows that one row is expanded to at a time
 
 
 def hash_key(df: DataFrame, seed: int, columns: Sequence[str] | None = None) -> list:
@@ -50,84 +41,104 @@ def hash_key(df: DataFrame, seed: int, columns: Sequence[str] | None = None) ->
 
 
 def _keyed(df: DataFrame, seed: int, strata: str | None) -> DataFrame:
-    shared_dir(df.sparkSession)
     # The class is carried as text so one code path ranks any label type.
     cls = col(strata).cast("string") if strata else F.lit("all")
-    keyed = df.select("*", cls.alias(CLASS), *hash_key(df, seed),
-                      F.monotonically_increasing_id().alias(ROW_ID))
-    return keyed.checkpoint(eager=True)
+    return df.select("*", cls.alias(CLASS), *hash_key(df, seed))
 
 
-def _key(prefix: str = "") -> list:
-    return [F.col(prefix + H1), F.col(prefix + H2), F.col(prefix + ROW_ID)]
+def _leading(bits: int) -> Column:
+    return F.shiftright(F.col(H1), 64 - bits)
 
 
-def _cut_keys(keyed: DataFrame, cuts: dict, total: int) -> dict:
-    """Key (h1, h2, id) of the row at each wanted rank, per class.
-
-    ``cuts`` maps a class value to the sorted 0-based ranks wanted.
-    """
-    spark = keyed.sparkSession
-    slim = keyed.select(CLASS, H1, H2, ROW_ID)
-    # Ranges of about ROWS_PER_RANGE slim rows each: enough tasks at scale,
-    # and no crowd of empty tasks on a small table.
-    parts = max(1, math.ceil(total / ROWS_PER_RANGE))
-    ranged = (slim.repartitionByRange(parts, CLASS, H1, H2, ROW_ID)
-                  .sortWithinPartitions(CLASS, H1, H2, ROW_ID)
-                  .checkpoint(eager=True))
-    counts = (ranged.groupBy(F.spark_partition_id().alias("pid"), CLASS)
-                    .agg(F.count(F.lit(1)).alias("n")).collect())
-    # Offset of each (partition, class): rows of the class in earlier partitions.
-    offsets, running = {}, {}
-    for r in sorted(counts, key=lambda r: r["pid"]):
-        cls = r[CLASS]
-        offsets[(r["pid"], cls)] = running.get(cls, 0)
-        running[cls] = running.get(cls, 0) + r["n"]
-    wanted = {cls: sorted(set(ranks)) for cls, ranks in cuts.items()}
-    bc = spark.sparkContext.broadcast((offsets, wanted))
-
-    def pick(batches):
-        from pyspark import TaskContext
-        offs, want = bc.value
-        pid = TaskContext.get().partitionId()
-        seen: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = []
-            for cls, grp in pdf.groupby(CLASS, sort=False, dropna=False):
-                key = None if pd.isna(cls) else str(cls)
-                start = offs.get((pid, key), 0) + seen.get(key, 0)
-                seen[key] = seen.get(key, 0) + len(grp)
-                ranks = [r - start for r in want.get(key, []) if start <= r < start + len(grp)]
-                if ranks:
-                    sel = grp.iloc[ranks].copy()
-                    sel["rank"] = [r + start for r in ranks]
-                    out.append(sel)
-            if out:
-                yield pd.concat(out)
-
-    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("rank", T.LongType())])
-    rows = ranged.mapInPandas(pick, schema).collect()
-    found: dict = {}
+def _leading_counts(keyed: DataFrame, strata: str | None) -> tuple[dict, dict]:
+    """Rows by leading bits of each class, and each class's own value."""
+    value = F.first(col(strata)) if strata else F.lit(None)
+    rows = keyed.groupBy(CLASS, _leading(16).alias("lead")).agg(F.count(F.lit(1)).alias("n"), value.alias("value")).collect()
+    counts: dict = {}
     for r in rows:
-        found.setdefault(r[CLASS], {})[r["rank"]] = (r[H1], r[H2], r[ROW_ID])
-    return found
+        counts.setdefault(r[CLASS], {})[r["lead"]] = r["n"]
+    return counts, {r[CLASS]: r["value"] for r in rows}
+
 
+def _cut_keys(keyed: DataFrame, counts: dict, cuts: dict) -> dict:
+    """For every class, its cuts as rank -> (hash, rows before that hash, rows with it).
 
-def _class_counts(keyed: DataFrame, strata: str | None) -> tuple[dict, dict]:
-    """Rows per class (keyed by the class text) and the original value of each class."""
-    groups = [CLASS] + ([strata] if strata else [])
-    rows = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).collect()
-    return ({r[CLASS]: r["n"] for r in rows},
-            {r[CLASS]: (r[strata] if strata else None) for r in rows})
+    ``counts`` has the rows of each class by leading bits, ``cuts`` the ranks wanted in it.
+    """
+    found: dict = {cls: {} for cls in cuts}
+    groups = {(cls, None): (0, sizes, ranks) for cls, sizes in counts.items() if (ranks := cuts.get(cls))}
+    bits = 16
+    while groups:
+        inside: dict = {}  # (class, leading bits) -> rows before the group, rows in it, ranks
+        for (cls, _), (before, sizes, ranks) in groups.items():
+            for lead in sorted(sizes):
+                here = [r for r in ranks if before <= r < before + sizes[lead]]
+                if here:
+                    inside[cls, lead] = before, sizes[lead], here
+                before += sizes[lead]
+        small = {k: v for k, v in inside.items() if v[1] <= LISTED_ROWS or bits == 64}
+        large = {k: v for k, v in inside.items() if k not in small}
+        for (cls, lead), rows in _within(keyed, small, bits, F.struct(H1, H2)).items():
+            before, _, ranks = small[cls, lead]
+            for key in sorted(rows):
+                for r in ranks:
+                    if before <= r < before + rows[key]:
+                        found[cls][r] = tuple(key), before, rows[key]
+                before += rows[key]
+        groups = {k: (large[k][0], sizes, large[k][2]) for k, sizes in _within(keyed, large, bits, _leading(bits + 16)).items()} if large else {}
+        bits += 16
+    return found
 
 
-def _ge(key: tuple) -> "F.Column":
-    """Row key >= the given (h1, h2, id) in lexicographic order."""
-    h1, h2, rid = key
-    return F.struct(*_key()) >= F.struct(F.lit(h1).cast("long"), F.lit(h2).cast("int"),
-                                         F.lit(rid).cast("long"))
+def _within(keyed: DataFrame, groups: dict, bits: int, by: Column) -> dict:
+    """Rows of each of the groups (class, leading bits), counted by ``by``."""
+    if not groups:
+        return {}
+    leads: dict = {}
+    for cls, lead in groups:
+        leads.setdefault(cls, []).append(lead)
+    asked = F.lit(False)
+    for cls, own in leads.items():
+        asked = asked | (F.col(CLASS).eqNullSafe(F.lit(cls)) & _leading(bits).isin(own))
+    out: dict = {}
+    for r in keyed.where(asked).groupBy(CLASS, _leading(bits).alias("lead"), by.alias("by")).count().collect():
+        out.setdefault((r[CLASS], r["lead"]), {})[r["by"]] = r["count"]
+    return out
+
+
+def _passed(keyed: DataFrame, counts: dict, cuts: dict) -> DataFrame:
+    """The rows with ``__side``, the number of cuts at or before each row's rank in its class."""
+    found = _cut_keys(keyed, counts, cuts)
+    own = F.struct(H1, H2)
+    side, parted = F.lit(0), {}
+    for cls, ranks in found.items():
+        for rank, (key, before, copies) in ranks.items():
+            at = F.struct(F.lit(key[0]).cast("long").alias(H1), F.lit(key[1]).cast("int").alias(H2))
+            side = side + F.when(F.col(CLASS).eqNullSafe(F.lit(cls)) & (own >= at), 1).otherwise(0)
+            if rank > before:
+                parted[cls, key] = before
+    if not parted:
+        return keyed.withColumn(SIDE, side)
+    # Cuts among equal rows: ``side`` has counted all cuts of their hash, though some rows come before them.
+    among = F.lit(False)
+    start, bounds = F.lit(0).cast("long"), F.array().cast("array<bigint>")
+    for (cls, key), before in parted.items():
+        here = F.col(CLASS).eqNullSafe(F.lit(cls)) & (F.col(H1) == key[0]) & (F.col(H2) == key[1])
+        among = among | here
+        start = F.when(here, F.lit(before)).otherwise(start)
+        inner = [r for r, (k, _, _) in found[cls].items() if k == key]
+        bounds = F.when(here, F.array(*[F.lit(r).cast("long") for r in inner])).otherwise(bounds)
+    names = [col(c) for c in keyed.columns]
+    copies = keyed.where(among).groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy(CLASS, H1, H2).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1))
+    blocks = copies.withColumn("__from", start + F.coalesce(earlier, F.lit(0))).withColumn(
+        "__block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1, F.lit(COPIES_PER_ROW).cast("long"))))
+    # Blocks are dealt over the tasks before they grow.
+    last = F.least(F.col("__block") + COPIES_PER_ROW, F.col("__n")) - 1
+    rows = blocks.repartition(F.col("__block")).withColumn("__at", F.explode(F.sequence(F.col("__block"), last)))
+    late = F.size(F.filter(bounds, lambda r: r > F.col("__from") + F.col("__at")))
+    rows = rows.select(*names, (side - late).alias(SIDE))
+    return keyed.where(~among).withColumn(SIDE, side).unionByName(rows)
 
 
 def test_quotas(class_counts: dict, test_size: float, stratified: bool,
@@ -163,29 +174,22 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     if not 0 < test_size < 1:
         raise ValueError("test_size must be between 0 and 1")
     keyed = _keyed(df, seed, stratify)
-    counts, values = _class_counts(keyed, stratify)
+    leading, values = _leading_counts(keyed, stratify)
+    counts = {k: sum(sizes.values()) for k, sizes in leading.items()}
     if stratify:
         small = [k for k, v in counts.items() if v < 2]
         if small:
             raise ValueError(f"class {values[small[0]]!r} of {stratify} has a single row")
-        quotas = test_quotas(counts, test_size, True, values)
-    else:
-        # One class: every row is ranked together.
-        quotas = {k: math.ceil(test_size * v) for k, v in counts.items()}
-    cuts = {k: [q] for k, q in quotas.items() if 0 < q < counts[k]}
-    keys = _cut_keys(keyed, cuts, sum(counts.values())) if cuts else {}
-    is_test = F.lit(False)
-    for k, q in quotas.items():
-        in_class = F.col(CLASS).eqNullSafe(F.lit(k))
-        if q >= counts[k]:
-            cond = in_class
-        elif q <= 0:
-            continue
-        else:
-            cond = in_class & ~_ge(keys[k][q])
-        is_test = is_test | cond
-    return (keyed.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
-                 .drop(CLASS, H1, H2, ROW_ID))
+    quotas = test_quotas(counts, test_size, stratify is not None, values)
+    # Test rows come first in their class, so those that have passed no cut are the test part.
+    cuts = {k: [q] for k, q in quotas.items() if q < counts[k]}
+    whole = [k for k in counts if k not in cuts]
+    is_test = F.col(SIDE) == 0
+    split = _passed(keyed, leading, cuts) if cuts else keyed.withColumn(SIDE, F.lit(0))
+    for k in whole:
+        is_test = is_test | F.col(CLASS).eqNullSafe(F.lit(k))
+    return (split.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+                 .drop(CLASS, H1, H2, SIDE))
 
 
 def kfold(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None = None,
@@ -194,15 +198,10 @@ def kfold(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None = None
     if k < 2:
         raise ValueError("k must be at least 2")
     keyed = _keyed(df, seed, stratify)
-    counts, _ = _class_counts(keyed, stratify)
+    leading, _ = _leading_counts(keyed, stratify)
     starts = {}
-    for cls, n in counts.items():
-        sizes = [n // k + (1 if j < n % k else 0) for j in range(k)]
-        starts[cls] = [sum(sizes[:j]) for j in range(1, k) if sizes[j] > 0 and sum(sizes[:j]) < n]
-    keys = _cut_keys(keyed, starts, sum(counts.values()))
-    fold = F.lit(0)
-    for cls, ranks in starts.items():
-        in_class = F.col(CLASS).eqNullSafe(F.lit(cls))
-        for r in ranks:
-            fold = fold + F.when(in_class & _ge(keys[cls][r]), 1).otherwise(0)
-    return keyed.withColumn(fold_col, fold.cast("int")).drop(CLASS, H1, H2, ROW_ID)
+    for cls, sizes in leading.items():
+        n = sum(sizes.values())
+        folds = [n // k + (1 if j < n % k else 0) for j in range(k)]
+        starts[cls] = [sum(folds[:j]) for j in range(1, k) if folds[j] > 0]
+    return _passed(keyed, leading, starts).withColumn(fold_col, F.col(SIDE).cast("int")).drop(CLASS, H1, H2, SIDE)

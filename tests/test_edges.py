@@ -130,14 +130,14 @@ def test_regression_metrics(spark):
     assert metrics.regression_metrics(const, "y", "p").first().r2_score == 1.0
 
 
-def test_quantile_bracket_path_matches_numpy(spark):
+def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.full(2000, 1.5)])
     df = spark.createDataFrame([(float(v), i % 3) for i, v in enumerate(values)], "v double, g long")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, ["v"], probs, direct_limit=0, bracket_limit=64)["v"]
+    got = exact_quantiles(df, ["v"], probs)["v"]
     assert np.allclose(got, np.quantile(values, probs), rtol=0, atol=1e-12)
-    by = exact_quantiles_by(df, ["g"], ["v"], [0.5], direct_limit=0, bracket_limit=64)
+    by = exact_quantiles_by(df, ["g"], ["v"], [0.5])
     for g in range(3):
         assert math.isclose(by[(g,)]["v"][0], float(np.median(values[g::3])), abs_tol=1e-12)
 
@@ -188,7 +188,7 @@ def test_validate_empty_when_clean(spark):
 
 def test_split_across_many_ranges(spark, monkeypatch):
     import sparkprep.operators.split as split_mod
-    monkeypatch.setattr(split_mod, "ROWS_PER_RANGE", 50)
+    monkeypatch.setattr(split_mod, "LISTED_ROWS", 3)
     rows = [(i, i % 5 == 0) for i in range(997)] + [(3, False)] * 200
     df = spark.createDataFrame(rows, "id long, flag boolean")
     out = train_test_split(df, 0.2, 42, stratify="flag")
@@ -212,6 +212,7 @@ def test_report_jobs_do_not_grow_with_columns(spark):
     def jobs_for(width: int) -> int:
         sc = spark.sparkContext
         df = spark.range(200).select(
+            "id",  # rows without copies at every width
             *[(F.col("id") * (i + 1) % 7).cast("double").alias(f"x{i}") for i in range(width)],
             *[(F.col("id") % (i + 2)).cast("string").alias(f"s{i}") for i in range(width)])
         group = f"width-{width}"
@@ -263,3 +264,36 @@ def test_long_quoted_field(spark):
     df = spark.createDataFrame([(line,)], "line string")
     from pyspark.sql import functions as F
     assert df.select(F.regexp_replace("line", QUOTED_SECTION, "")).first()[0] == "a,,b"
+
+
+def test_quantiles_tell_neighbouring_numbers_apart(spark):
+    steps = [1.0]
+    for _ in range(40):
+        steps.append(math.nextafter(steps[-1], 2))
+    values = [*steps, *(-v for v in steps), 0.0, -0.0, float("nan"), None, 1e300, -1e-300]
+    df = spark.createDataFrame([(v, None if i % 2 else "b", 7) for i, v in enumerate(values)], "v double, g string, n int")
+    known = sorted(v for v in values if v is not None and v == v)
+    got = exact_quantiles(df, ["v", "n"], [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert got == {"v": [float(np.quantile(known, p)) for p in (0, .25, .5, .75, 1)], "n": [7.0] * 5}
+    by = exact_quantiles_by(df, ["g"], ["v"], [1.0])
+    assert by == {("b",): {"v": [max(v for v in values[::2] if v is not None and v == v)]}, (None,): {"v": [max(v for v in values[1::2] if v is not None and v == v)]}}
+    assert exact_quantiles(df.limit(0), ["v"], [0.5]) == {"v": [None]}
+
+
+def test_cuts_among_equal_rows_keep_exact_sizes(spark):
+    rows = [(1, "a", None)] * 700 + [(i, "a", 1.5) for i in range(100)] + [(1, "b", 2.5)] * 33
+    df = spark.createDataFrame(rows, "id long, y string, v double").repartition(4)
+    for part in (df, df.repartition(3)):
+        split = train_test_split(part, 0.2, 1, stratify="y").groupBy("y", "split").count().collect()
+        assert {(r.y, r.split): r["count"] for r in split} == {("a", "test"): 160, ("a", "train"): 640, ("b", "test"): 7, ("b", "train"): 26}
+    folds = kfold(df, 5, 1, stratify="y")
+    assert sorted(r["count"] for r in folds.groupBy("y", "fold").count().collect()) == [6, 6, 7, 7, 7] + [160] * 5
+    assert folds.drop("fold").exceptAll(df).isEmpty() and df.exceptAll(folds.drop("fold")).isEmpty()
+
+
+def test_duplicate_counts_compare_rows_in_full(spark):
+    df = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (1, "", 0.0), (2, "x", float("nan")), (2, "x", float("nan")), (3, "y", None)],
+                               "id long, t string, v double")
+    from sparkprep.operators.profile import duplicate_counts
+    assert duplicate_counts(df, "id") == {"rows": 6, "distinct_rows": 4, "duplicated_ids": 2}
+    assert duplicate_counts(df.limit(0)) == {"rows": 0, "distinct_rows": 0}
