@@ -11,18 +11,16 @@ batch id with overwrite, so a replayed batch rewrites the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.sources.csv_text import lines_of_files, parse_lines
+from sparkprep.sources.csv_text import lines_of_files, parse_lines, physical_lines
 
 
 def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: str,
                  output: str, files_per_batch: int = 1) -> DataFrame:
     """Parse landed files into ``output/rows``; malformed lines into ``output/quarantine``."""
-    files = (spark.readStream.format("text").option("wholetext", "true")
-                  .option("maxFilesPerTrigger", files_per_batch).load(landing)
-                  .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    files = physical_lines(spark.readStream.format("text").option("lineSep", "\n")
+                                .option("maxFilesPerTrigger", files_per_batch).load(landing))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(lines_of_files(batch), schema)
