@@ -7,7 +7,7 @@ bounded sample of labelled texts and then reads every window of every text.
 
 from __future__ import annotations
 
-import re
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,6 @@ FILTERS = 16
 EMBEDDING = 8
 BATCH_WINDOWS = 64
 LEAST_STEPS = 200
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -115,9 +114,10 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.00
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
-          windows: int = 6) -> LanguageModel | None:
+          windows: int = 6, junk: bool = False) -> LanguageModel | None:
     """Fit on about ``per_language`` texts of each language and ``windows`` windows of each text.
 
+    With ``junk`` the network also learns to tell scrambled letters from all languages, and answers ``und`` there.
     Only these windows reach the driver.  Rows without text or language are left out; without any
     labelled row there is no model.
     """
@@ -133,12 +133,17 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
                   .select("lang", "text", F.explode(picks).alias("at"))
                   .select("lang", F.expr(f"substring(text, at + 1, {WINDOW})").alias("text")).toPandas())
     sample = sample.sort_values(["lang", "text"])
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+    texts, langs = sample["text"].tolist(), sample["lang"].tolist()
+    if junk:
+        rng = random.Random(0)
+        scrambled = ["".join(rng.sample(t, len(t))) for t in texts[::max(1, len(counts))]]
+        texts, langs = texts + scrambled, langs + [UNKNOWN] * len(scrambled)
+    return fit(texts, langs)
 
 
 def identify(texts: pa.Array, model: LanguageModel | None) -> tuple[list[str], list[float]]:
     """Language and its mean probability over all windows of each text; ``und`` and 0 without letters."""
-    readable = np.array([bool(text and LETTER.search(text)) for text in (x.as_py() for x in texts)], bool)
+    readable = np.array([any(map(str.isalpha, text or "")) for text in (x.as_py() for x in texts)], bool)
     if model is None or not len(texts):
         return [UNKNOWN] * len(texts), [0.0] * len(texts)
     data, offsets = text_bytes(texts)

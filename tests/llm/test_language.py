@@ -15,7 +15,7 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_rows(spark):
-    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("", "de"), ("12 34 !!", None),
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("", "de"), ("12 34 !! ½ ②", None),
              ("the " * 5000, "en"), ("der " * 5000, "de")]
     df = spark.createDataFrame([(i, t, lang, 9) for i, (t, lang) in enumerate(texts)],
                                "doc_id long, text string, lang string, score int")

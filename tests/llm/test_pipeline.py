@@ -16,6 +16,8 @@ def test_each_stage_takes_effect(spark, workdir):
     rows += [(50, None, None, None, None), (51, "123 456", "en", "src", 7), (52, rows[3][1], "de", "src", 0),
              (53, rows[4][1] + " extra", None, "src", 0), (54, text("en") + " " + leak, "en", "src", 0),
              (55, text("en") + " password=correcthorse9", "en", "src", 0)]  # a made-up password
+    junk = text("en")
+    rows.append((56, "".join(rng.sample(junk, len(junk))), None, "src", 0))  # deliberately scrambled letters
     write_table(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"),
                 f"{workdir}/documents.parquet")
     write_table(spark.createDataFrame([(1, leak)], "item_id long, text string"), f"{workdir}/benchmark.parquet")
@@ -32,3 +34,10 @@ def test_each_stage_takes_effect(spark, workdir):
     assert all(kept[3][i].text == rows[i][1] for i in range(40))
     result = corpus_pipeline.run(spark, workdir)
     assert {r.doc_id for r in result.where("n_tokens = size(ids)").collect()} == set(kept[3])
+
+
+def test_empty_tables(spark, workdir):
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    write_table(empty, f"{workdir}/documents.parquet")
+    write_table(spark.createDataFrame([], "item_id long, text string"), f"{workdir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, workdir).count() == 0
