@@ -89,3 +89,16 @@ def test_repeat_customers_are_predicted(spark, sf001, workdir):
     assert n == out.select("customer_id").distinct().count() > 0
     assert hits / n >= max(buyers, n - buyers) / n - 0.05
     assert out.where("(probability > 0.5) != (prediction = 1) and probability != 0.5").isEmpty()
+
+
+def test_full_run_for_a_numeric_target(spark, data_root, workdir):
+    tables = f"{data_root}/sf0.001"
+    found = {(r.section, r.name): r.value for r in modelling.train_spending_models(spark, tables, workdir).collect()}
+    assert [n for s, n in found if s == "leaderboard"] == ["random_forest", "linear_regression", "svr"]
+    assert {n for s, n in found if s == "setting"} == {"num_trees", "max_depth", "min_samples_split", "min_samples_leaf"}
+    n = modelling.regression_split(spark, tables).count()
+    assert found["holdout", "test_rows"] == math.ceil(0.2 * n)
+    assert math.isclose(found["holdout", "rmse"] ** 2, found["holdout", "mse"], rel_tol=1e-9)
+    shares = [v for (s, _), v in found.items() if s == "importance"]
+    assert len(shares) == 10 and min(shares) >= 0 and sum(shares) <= 1 + 1e-9
+    assert tr.load_model(f"{workdir}/model").task == "regression"
