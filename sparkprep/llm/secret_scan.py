@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +67,30 @@ def is_random(text: str, allowed: re.Pattern) -> bool:
     return peak_entropy(text) >= next(bits for kind, bits in CLASSES if kind.fullmatch(text))
 
 
+def _uncovered(candidates: Iterable[re.Match], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of the candidates outside the spans taken, as far as they fill a window.  Both ascend by start."""
+    k = reached = 0  # everything that starts before span k ends at ``reached`` at the latest
+    for m in candidates:
+        at = m.start()
+        while k < len(taken) and taken[k][0] < m.end():
+            at = max(at, reached)
+            if taken[k][0] - at >= WINDOW:
+                yield at, taken[k][0]
+            reached = max(reached, taken[k][1])
+            k += 1
+        at = max(at, reached)
+        if m.end() - at >= WINDOW:
+            yield at, m.end()
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, in code points, by start and then kind."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken = [(a, b) for a, _, b in found]
-    for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken) and is_random(m[0], allowed):
-            found.append((m.start(), 3, m.end()))
+    for a, b in _uncovered(CANDIDATE.finditer(text), sorted((a, b) for a, _, b in found)):
+        if is_random(text[a:b], allowed):
+            found.append((a, 3, b))
     return sorted(found)
 
 
