@@ -30,42 +30,82 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return range_fingerprints(data, starts, ends, FOLDED_CODES), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
 
 
+def _expand(first: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Indexes of all entries of the given groups, whose entries start at first[group]."""
+    count = first[groups + 1] - first[groups]
+    return np.repeat(first[groups] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
 class Benchmark:
-    """Seeds of a block of benchmark items, ready for lookup."""
+    """Seeds of a block of benchmark items, ready for lookup.
 
-    def __init__(self, texts: pa.Array):
+    Many items may share an opening or a template, and its seeds would pair every text that has it with
+    all of them.  Such seeds are counted but propose no pair: an item leaves out its most common seeds as
+    long as these cover fewer of its words than a match needs, so every match has another seed too.
+    """
+
+    def __init__(self, texts: pa.Array, min_coverage: float):
         words, row = _words(*text_bytes(texts))
         self.sizes = np.bincount(row, minlength=len(texts))
+        self.need = np.maximum(np.ceil(min_coverage * self.sizes), 1).astype(np.int64)
         grams = ngrams(words, SEED_WORDS)
         at = np.flatnonzero(row[:len(grams)] == row[SEED_WORDS - 1:])
-        order = at[np.argsort(grams[at], kind="stable")]
-        self.item, self.place = row[order], order - (np.cumsum(self.sizes) - self.sizes)[row[order]]
-        self.seeds, self.first = np.unique(grams[order], return_index=True)
-        self.first = np.append(self.first, len(order))
+        start = np.cumsum(self.sizes) - self.sizes
+        self.place = at - start[row[at]]
+        self.item_first = np.searchsorted(row[at], np.arange(len(texts) + 1))
+        self.seeds, self.seed, count = np.unique(grams[at], return_inverse=True, return_counts=True)
         self.maybe = np.zeros(1 << 20, bool)  # most text is told apart by 20 bits
         self.maybe[self.seeds >> np.uint64(44)] = True
-
-    def hits(self, words: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Columns (row, item, word in the text, word in the item) of every shared seed, sorted."""
+        common = np.zeros(len(words) + SEED_WORDS - 1, np.int64)  # of each word: how common its most common seed is
+        for k in range(SEED_WORDS):
+            common[at + k] = np.maximum(common[at + k], count[self.seed])
+        ranked = common[:len(words)][np.lexsort((-common[:len(words)], row))]
+        limit = np.zeros(len(texts), np.int64)
+        some = (self.sizes >= SEED_WORDS) & (self.need <= self.sizes)
+        limit[some] = ranked[(start + self.need - 1)[some]]
+        proposing = np.flatnonzero(count[self.seed] <= limit[row[at]])
+        proposing = proposing[np.argsort(self.seed[proposing], kind="stable")]
+        self.proposed = row[at][proposing]
+        self.proposed_first = np.searchsorted(self.seed[proposing], np.arange(len(self.seeds) + 1))
+
+    def known_seeds(self, words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the texts where a run of words is a seed, and which one."""
         grams = ngrams(words, SEED_WORDS)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(44)])
         at = at[row[at] == row[at + SEED_WORDS - 1]]
         seed = np.minimum(np.searchsorted(self.seeds, grams[at]), len(self.seeds) - 1)
-        same = self.seeds[seed] == grams[at] if len(at) else np.zeros(0, bool)
-        at, seed = at[same], seed[same]
-        count = self.first[seed + 1] - self.first[seed]
-        entry = np.repeat(self.first[seed] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        found = np.stack([row[at], self.item[entry], at, self.place[entry]], axis=1)
-        return found[np.lexsort(found.T[::-1])]
+        same = self.seeds[seed] == grams[at]
+        return at[same], seed[same]
+
+    def candidates(self, at: np.ndarray, seed: np.ndarray):
+        """Items that one text may hold, each with the places of shared seeds in the text and in the item."""
+        order = np.argsort(seed, kind="stable")
+        at, seed = at[order], seed[order]
+        new = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+        here, bounds = seed[new], np.append(new, len(seed))
+        items = np.unique(self.proposed[_expand(self.proposed_first, here)])
+        entry = _expand(self.item_first, items)
+        owner = np.repeat(np.arange(len(items)), self.item_first[items + 1] - self.item_first[items])
+        slot = np.minimum(np.searchsorted(here, self.seed[entry]), len(here) - 1)
+        shared = here[slot] == self.seed[entry]
+        entry, owner, slot = entry[shared], owner[shared], slot[shared]
+        gap = np.full(len(entry), SEED_WORDS)  # words that a seed covers before the next one starts
+        follows = np.flatnonzero(owner[1:] == owner[:-1])
+        gap[follows] = np.minimum(np.diff(self.place[entry])[follows], SEED_WORDS)
+        covered = np.bincount(owner, gap, len(items))
+        edges = np.searchsorted(owner, np.arange(len(items) + 1))
+        for i in np.flatnonzero(covered >= self.need[items]):
+            a, b = edges[i], edges[i + 1]
+            places = np.repeat(self.place[entry[a:b]], np.diff(bounds)[slot[a:b]])
+            yield items[i], at[_expand(bounds, slot[a:b])], places
 
 
 def tile(text_at: np.ndarray, item_at: np.ndarray, size: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiles (text word, item word, length) from the places of shared seeds of ``size`` words."""
     tiles = []
+    order = np.lexsort((text_at, text_at - item_at))
+    text_at, item_at = text_at[order], item_at[order]
     while len(text_at):
-        order = np.lexsort((text_at, text_at - item_at))
-        text_at, item_at = text_at[order], item_at[order]
         new = np.append(True, (np.diff(text_at) != 1) | (np.diff(item_at) != 1))
         first = np.flatnonzero(new)
         length = np.diff(np.append(first, len(new))) + size - 1
@@ -101,24 +141,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def _search(items: pa.Table, min_coverage: float):
     @returns_memory
     def run(batches):
-        known = Benchmark(items["text"])
+        known = Benchmark(items["text"], min_coverage)
         ids = items["item_id"].to_pylist()
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             out = []
             for lo, hi in slices(offsets, SLICE_BYTES) if len(known.seeds) else ():
-                hits = known.hits(*_words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]))
-                edges = np.flatnonzero(np.append(True, (np.diff(hits[:, :2], axis=0) != 0).any(axis=1))[:len(hits)])
-                for a, b in zip(edges, np.append(edges[1:], len(hits))):
-                    row, item = hits[a, :2]
-                    need = min_coverage * known.sizes[item]
-                    if len(np.unique(hits[a:b, 3])) * SEED_WORDS < need:
-                        continue  # too few seeds to cover that much in any arrangement
-                    tiles = tile(hits[a:b, 2], hits[a:b, 3])
-                    covered = sum(n for _, _, n in tiles)
-                    if covered >= need:
-                        out.append((batch["doc_id"][lo + row].as_py(), ids[item], covered / known.sizes[item],
-                                    len(tiles), max(n for _, _, n in tiles)))
+                words, row = _words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+                at, seed = known.known_seeds(words, row)
+                edges = np.searchsorted(row[at], np.arange(hi - lo + 1))
+                for r in np.flatnonzero(np.diff(edges)):
+                    for item, text_at, item_at in known.candidates(at[edges[r]:edges[r + 1]], seed[edges[r]:edges[r + 1]]):
+                        tiles = tile(text_at, item_at)
+                        covered = sum(n for _, _, n in tiles)
+                        if covered >= known.need[item]:
+                            out.append((batch["doc_id"][lo + r].as_py(), ids[item], covered / known.sizes[item],
+                                        len(tiles), max(n for _, _, n in tiles)))
             columns = list(zip(*out)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

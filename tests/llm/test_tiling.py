@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkprep.llm import tiling
+from sparkprep.llm.words import text_bytes
 
 
 def greedy(text, item, size):
@@ -29,7 +32,6 @@ def greedy(text, item, size):
 
 @pytest.mark.parametrize("seed", range(25))
 def test_tiles_match_brute_force(seed):
-    import numpy as np
     rng = random.Random(seed)
     item = rng.choices("abcd", k=rng.randint(0, 25))
     text = rng.choices("abcd", k=10) + item[10:] + rng.choices("ab", k=3) + item[:12]
@@ -56,3 +58,39 @@ def test_contaminated_texts(spark, monkeypatch):
     assert found() == want
     assert tiling.find_contamination(frame, bench.limit(0)).count() == 0
     assert tiling.find_contamination(frame.limit(0), bench).count() == 0
+
+
+def covered_items(text, items, min_coverage):
+    """Items whose words are covered, by tiling every text with every item."""
+    found = set()
+    for i, item in enumerate(items):
+        at = [(a, b) for a in range(len(text) - 4) for b in range(len(item) - 4) if text[a:a + 5] == item[b:b + 5]]
+        tiles = tiling.tile(*np.array(at, int).reshape(-1, 2).T)
+        if item and sum(n for _, _, n in tiles) >= min_coverage * len(item):
+            found.add(i)
+    return found
+
+
+@pytest.mark.parametrize("min_coverage", [0.3, 0.8, 1.0])
+def test_items_with_a_common_opening_match_brute_force(min_coverage):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    opening = rng.choices(words, k=16)
+    items = [opening[rng.randint(0, 9):] + rng.choices(words, k=rng.randint(0, 12)) for _ in range(40)] + [["w1"], [], ["w2"] * 30]
+    texts = [opening + rng.choices(words, k=5) + rng.choice(items)[rng.randint(0, 3):] + rng.choice(items) for _ in range(40)]
+    texts += [["w2"] * 50, opening * 3]
+    frame = pa.table({"item_id": range(len(items)), "text": [" ".join(i) for i in items]})
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": [" ".join(t) for t in texts]})
+    got = next(iter(tiling._search(frame, min_coverage)([batch])))
+    assert set(zip(got["doc_id"].to_pylist(), got["item_id"].to_pylist())) == {
+        (d, i) for d, text in enumerate(texts) for i in covered_items(text, items, min_coverage)}
+
+
+def test_a_common_opening_proposes_no_pairs():
+    rng = random.Random(5)
+    fresh = lambda k: [f"x{rng.randrange(10 ** 9)}" for _ in range(k)]
+    opening = fresh(20)
+    known = tiling.Benchmark(pa.array([" ".join(opening + fresh(10)) for _ in range(500)]), 0.8)
+    words, row = tiling._words(*text_bytes(pa.array([" ".join(opening + fresh(50))])))
+    at, seed = known.known_seeds(words, row)
+    assert len(at) == 16 and not len(known.proposed[tiling._expand(known.proposed_first, seed)])
