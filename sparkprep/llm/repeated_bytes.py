@@ -145,7 +145,7 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, width: int) ->
         # known to repeat it.
         ids, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
         codes = table["around"].combine_chunks().cast(pa.binary()).dictionary_encode().indices.to_numpy()
-        codes = (codes.astype(np.int64) << 16) | table["furthest"].to_numpy() << 8 | table["nearest"].to_numpy()
+        codes = codes.astype(np.int64) << 16 | table["furthest"].to_numpy().astype(np.int64) << 8 | table["nearest"].to_numpy()
         order = np.lexsort((at, ids, codes))
         known = order[1:][codes[order][1:] == codes[order][:-1]]
         keep = np.ones(len(ids), bool)

@@ -74,7 +74,7 @@ def bytes_left(docs, width):
 def test_repeated_substrings_match_brute_force(spark, monkeypatch):
     docs = corpus(seed=5)
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
-    for width in (100, 30):
+    for width in (100, 30, 17, 200, 250):
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
                for r in repeated_bytes.dedupe_substrings(df, width=width).collect()}
         assert got == bytes_left(docs, width)
