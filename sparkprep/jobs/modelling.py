@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.missing import present_value
+from sparkprep.models.segments import fit_segments, save_segments
+from sparkprep.operators.cutoffs import cutoff_table
 from sparkprep.operators.features import HISTORY_FEATURES, history_at
 from sparkprep.operators.metrics import holdout_comparison, regression_metrics
+from sparkprep.operators.snapshot import latest_per_key
 from sparkprep.operators.split import train_test_split
 from sparkprep.plans import training as tr
 from sparkprep.plans.model_versions import current_model, publish_model
-from sparkprep.session import source_output_dir
-from sparkprep.sources.tables import read_table
+from sparkprep.session import scratch_dir, source_output_dir
+from sparkprep.sources.tables import read_table, write_table
 
 TABLE = "customer_profiles"
 LABEL = "high_value_customer"
@@ -310,6 +313,51 @@ def predict_repeat_customers(spark: SparkSession, tables_dir: str, train_at: str
     return scored.withColumnRenamed("bought_again", "label")
 
 
+def choose_high_value_cutoff(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every probability from which a customer could count as high-value, with what it finds; the best by F1 is marked.
+
+    The model is saved with the chosen cutoff, and beside it what that cutoff finds among the test rows.
+    """
+    path = path or source_output_dir(spark, "high_value_cutoff", tables_dir)
+    split = classification_split(spark, tables_dir).persist()
+    try:
+        train = _part(split, "train")
+        scored = tr.held_out_chances(train, 1, "random_forest", MEASURES, CATEGORIES, LABEL, seed=SEED, max_depth=10)
+        table = cutoff_table(scored.withColumn("positive", F.col(LABEL) == 1), "probability", "positive")
+        table = write_table(table, f"{path}/cutoffs")
+        best = table.where("is_best").first()
+        if best:
+            model = fit_classifier(train, "random_forest", max_depth=10)
+            model.params["cutoff"] = best.cutoff
+            tr.save_model(model, f"{path}/model")
+            flagged, positive = F.col("probability") >= best.cutoff, F.col(LABEL) == 1
+            found = F.count_if(flagged & positive)
+            write_table(tr.chance_of(model, _part(split, "test"), 1).agg(
+                F.lit(best.cutoff).alias("cutoff"), F.try_divide(found, F.count_if(flagged)).alias("precision"),
+                F.try_divide(found, F.count_if(positive)).alias("recall")), f"{path}/holdout")
+    finally:
+        split.unpersist()
+    return table
+
+
+def segment_customers(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Five segments of customers alike in age, income, spending, tenure and purchases, and each customer's distance
+    from the middle of theirs.
+
+    The segments' sizes and mean measures are written as a table, and the fills, scales and centres are saved to place
+    new customers.
+    """
+    path = path or source_output_dir(spark, "customer_segments", tables_dir)
+    latest = write_table(latest_per_key(read_table(spark, tables_dir, TABLE), "customer_id", "ingested_at"),
+                         scratch_dir(spark, "latest_customers"))
+    model = fit_segments(latest, MEASURES, k=5, seed=SEED)
+    save_segments(spark, model, f"{path}/model")
+    filled = latest.select("customer_id", *[v.alias(m) for v, m in zip(model.filled(latest), MEASURES)])
+    write_table(model.place(filled, MEASURES).groupBy("segment").agg(
+        F.count("*").alias("customers"), *[F.avg(m).alias(m) for m in MEASURES]), f"{path}/profile")
+    return model.place(latest, ["customer_id"])
+
+
 def evaluate_model(model: tr.FittedModel, test: DataFrame) -> DataFrame:
     """Holdout metrics by the task stored with the model, long form."""
     label = model.plan.label

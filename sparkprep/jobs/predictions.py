@@ -105,3 +105,22 @@ SELECT model_name, count(*)::BIGINT AS rows, avg(e * e) AS mse, sqrt(avg(e * e))
        CASE WHEN var_pop(actual) > 0 THEN 1 - sum(e * e) / (var_pop(actual) * count(*))
             WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END AS r2_score
 FROM p GROUP BY model_name"""
+
+
+def compare_classifiers_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one classifier is really better than another, from the customers that both have scored."""
+    df = read_table(spark, tables_dir, CLASS_TABLE)
+    return metrics.paired_comparison(df, "actual", "predicted", "model_name", "customer_id",
+                                     ["scored_at", "pred_id"]).withColumnRenamed("cases", "customers")
+
+
+COMPARE_CLASSIFIERS_PAIRED_SQL = """
+WITH p AS (SELECT DISTINCT ON (customer_id, model_name) customer_id, model_name, actual = predicted AS ok
+           FROM class_predictions WHERE actual IS NOT NULL AND predicted IS NOT NULL
+           ORDER BY customer_id, model_name, scored_at DESC, pred_id DESC),
+s AS (SELECT a.model_name AS model_a, b.model_name AS model_b, count(*)::BIGINT AS customers,
+             count_if(a.ok AND NOT b.ok)::BIGINT AS only_a, count_if(b.ok AND NOT a.ok)::BIGINT AS only_b
+      FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.model_name < b.model_name GROUP BY 1, 2),
+t AS (SELECT *, (only_a - only_b) / customers AS difference,
+             CASE WHEN only_a + only_b = 0 THEN 0 ELSE (only_a - only_b) / sqrt(only_a + only_b) END AS z FROM s)
+SELECT *, CASE WHEN z > 1.96 THEN model_a WHEN z < -1.96 THEN model_b END AS better FROM t"""

@@ -11,6 +11,7 @@ whatever the input's partitioning.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import logging
@@ -36,6 +37,8 @@ from sparkprep.models.kernels import RFF_FEATURES, fit_epsilon_svr, fit_fourier_
 from sparkprep.models.newton import as_rows, fit_logistic_path, fold_scores
 from sparkprep.operators.profile import infer_tasks
 from sparkprep.operators.split import kfold, train_test_split
+from sparkprep.session import scratch_dir
+from sparkprep.sources.tables import write_table
 
 ROWS_PER_FIT_PARTITION = 500_000
 # Small tables: forests pay one job per tree level, so a few partitions beat many
@@ -152,6 +155,30 @@ def predict(model: FittedModel, df: DataFrame, keep: list[str] | None = None) ->
     return out.select(*cols)
 
 
+def chance_of(model: FittedModel, df: DataFrame, value) -> DataFrame:
+    """The rows' labels and, as ``probability``, the model's chance that the label is ``value`` (of at most two)."""
+    out, values = predict(model, df, keep=[model.plan.label]), model.plan.label_values or []
+    if len(values) < 2:
+        return out.select(col(model.plan.label), F.lit(1.0 if value in values else 0.0).alias("probability"))
+    second = F.col("probability") if value == values[1] else 1 - F.col("probability")
+    return out.select(col(model.plan.label), second.alias("probability"))
+
+
+def held_out_chances(train: DataFrame, value, name: str, numeric: list[str], categorical: list[str], label: str,
+                     folds: int = 5, seed: int = 42, **params) -> DataFrame:
+    """``chance_of`` every training row by a model fitted on the other folds, so no row is judged by a model that knows it."""
+    assigned = kfold(train, folds, seed, stratify=label, fold_col="__fold").persist()
+    try:
+        fit = lambda f: fit_model(assigned.where(F.col("__fold") != f).drop("__fold"), name, "classification",
+                                  numeric, categorical, label, **params)
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            models = list(pool.map(fit, range(folds)))
+        parts = [chance_of(m, assigned.where(F.col("__fold") == f), value) for f, m in enumerate(models)]
+        return write_table(functools.reduce(DataFrame.unionAll, parts), scratch_dir(train.sparkSession, "chances"))
+    finally:
+        assigned.unpersist()
+
+
 # ------------------------------------------------------------------ persistence
 
 def save_model(model: FittedModel, path: str) -> None:
