@@ -4,6 +4,10 @@ A window is a run of consecutive words of one document.  Consecutive windows tha
 minimiser (the word n-gram with the smallest fingerprint inside the window) travel as one packed
 string to the minimiser's bucket, so equal windows always meet there, and sorting a bucket's
 windows tells for each of them which document has it first.
+
+A passage that very many documents share would send all the different windows at its edges to the
+buckets of its own n-grams.  Very common n-grams therefore rank last: a window goes by one only if it
+holds no other, and such windows mostly come from equal strings, of which each batch sends one.
 """
 
 from __future__ import annotations
@@ -22,12 +26,41 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 SHIP_SLICES = 2
+CELL_BITS = 20  # n-grams are counted by this many leading bits
+COMMON = 100_000  # times that an n-gram may occur, beyond twice the average of all cells, before it ranks last
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and fingerprint of every word, and the index of each row's first word."""
+    starts, ends, row_words = word_bounds(data, offsets)
+    return starts, ends, range_fingerprints(data, starts, ends), row_words
+
+
+def common_cells(texts: DataFrame, n: int) -> np.ndarray:
+    """For the leading bits of an n-gram's fingerprint: whether n-grams with these are very common."""
+    def run(batches):
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            data, offsets = text_bytes(batch["text"])
+            for lo, hi in slices(offsets, SLICE_BYTES):
+                words = _words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])[2]
+                total += np.bincount((ngrams(words, n) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
+
+    counts = texts.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << CELL_BITS, bool)
+    many = counts["n"].to_numpy()
+    common[counts["cell"].to_numpy()[many > COMMON + 2 * many.sum() / len(common)]] = True
+    return common
 
 
-def super_kmers(words: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def super_kmers(words: np.ndarray, row: np.ndarray, window: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last window start of each run of windows sharing a minimiser, and that minimiser."""
     m = min(MINIMISER_WORDS, window)
     grams = ngrams(words, m)
+    late = common[grams >> np.uint64(64 - CELL_BITS)]
+    grams = grams >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63)
     n = len(words) - window + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
@@ -49,6 +82,8 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
     """Rows (doc_id, first, last): windows starting at words first to last of the document also
     occur in a document with a smaller id.  Ids are unique integers; null texts have no words."""
     buckets = bucket_count(docs, text_col, BUCKET_BYTES)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
+    common = common_cells(texts, min(MINIMISER_WORDS, window))
 
     def cut(batches):
         for batch in batches:
@@ -57,10 +92,9 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
             parts = []
             for lo, hi in slices(offsets, SLICE_BYTES):
                 text = data[offsets[lo]:offsets[hi]]
-                starts, ends, row_words = word_bounds(text, offsets[lo:hi + 1] - offsets[lo])
+                starts, ends, words, row_words = _words(text, offsets[lo:hi + 1] - offsets[lo])
                 row = np.repeat(np.arange(lo, hi), np.diff(row_words))
-                words = range_fingerprints(text, starts, ends)
-                first, last, minimiser = super_kmers(words, row, window)
+                first, last, minimiser = super_kmers(words, row, window, common)
                 begin, stop, raw = starts[first], ends[last + window - 1], text.tobytes()
                 parts.append(pa.table({
                     "bucket": (minimiser % np.uint64(buckets)).astype(np.int64),
@@ -123,8 +157,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
         return pa.table({"doc_id": pa.array(owner, pa.int64()), "first": pa.array(first, pa.int64()),
                          "last": pa.array(last, pa.int64())})
 
-    packed = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-                  .where("text is not null").mapInArrow(cut, "bucket long, payload binary"))
+    packed = texts.mapInArrow(cut, "bucket long, payload binary")
     return packed.groupBy("bucket").applyInArrow(count, "doc_id long, first long, last long")
 
 

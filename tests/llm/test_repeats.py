@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pytest
+
 from sparkprep.llm import repeated_bytes, repeated_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,7 +46,9 @@ def words_left(docs, window):
     return out
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("common", [repeated_words.COMMON, 5])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_words, "COMMON", common)
     docs = corpus()
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     for window in (13, 5):
@@ -52,6 +57,25 @@ def test_repeated_passages_match_brute_force(spark):
         assert got == words_left(docs, window)
 
 
+def test_windows_at_the_edge_of_a_common_passage_spread():
+    rng = np.random.default_rng(0)
+    passage, n = rng.integers(0, 1 << 63, 40, dtype=np.uint64), 300
+    words = np.concatenate([np.concatenate([rng.integers(0, 1 << 63, 20, dtype=np.uint64), passage]) for _ in range(n)])
+    row = np.repeat(np.arange(n), 60)
+    common = np.zeros(1 << repeated_words.CELL_BITS, bool)
+
+    def contexts():
+        """Most different strings that one minimiser gets."""
+        found = {}
+        for a, b, m in zip(*repeated_words.super_kmers(words, row, 13, common)):
+            found.setdefault(int(m), set()).add(words[a:b + 13].tobytes())
+        return max(map(len, found.values()))
+
+    before = contexts()
+    common[repeated_words.ngrams(passage, 3) >> np.uint64(64 - repeated_words.CELL_BITS)] = True
+    assert before > n / 2 and contexts() < n / 10
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, first long, bucket string")
     assert repeated_words.dedupe_passages(df).count() == 0
@@ -81,7 +105,6 @@ def test_repeated_substrings_match_brute_force(spark, monkeypatch):
 
 
 def test_phrases_do_not_depend_on_where_a_batch_is_cut():
-    import numpy as np
     text = np.frombuffer(("abcabd" * 60 + "xyz" * 50 + "q" * 200).encode(), np.uint8)
     offsets = np.array([0, 300, len(text)])
     starts = lambda *cuts: sorted(
