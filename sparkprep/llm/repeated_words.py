@@ -26,7 +26,7 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 SHIP_SLICES = 2
-CELL_BITS = 20  # n-grams are counted by this many leading bits
+CELL_BITS = 16  # n-grams are counted by this many leading bits
 COMMON = 100_000  # times that an n-gram may occur, beyond twice the average of all cells, before it ranks last
 
 
