@@ -46,10 +46,20 @@ class DummyEncoderModel:
         return exprs
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the encoded columns by their indicators, after the other columns."""
+        """Replace the encoded columns by their indicators, after the other columns.
+
+        Levels that differ only in case give columns that do, too.  Such a table can be written and read with
+        ``spark.sql.caseSensitive`` set to true; ``packed`` works under any setting.
+        """
         keep = [col(c) for c in df.columns if c not in self.levels]
         return df.select(*keep, *self.indicator_exprs())
 
+    def packed(self, df: DataFrame, name: str = "indicators") -> DataFrame:
+        """Replace the encoded columns by one map from indicator name to 0 or 1, which any session can store."""
+        pairs = [x for n, e in zip(self.output_columns(), self.indicator_exprs()) for x in (F.lit(n), e)]
+        indicators = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
+        return df.select(*[col(c) for c in df.columns if c not in self.levels], indicators.alias(name))
+
     def sql_select(self) -> str:
         """The same indicators as a SQL select list, for a persisted SQL stage."""
         parts = []

@@ -297,3 +297,21 @@ def test_duplicate_counts_compare_rows_in_full(spark):
     from sparkprep.operators.profile import duplicate_counts
     assert duplicate_counts(df, "id") == {"rows": 6, "distinct_rows": 4, "duplicated_ids": 2}
     assert duplicate_counts(df.limit(0)) == {"rows": 0, "distinct_rows": 0}
+
+
+def test_indicators_of_levels_that_differ_in_case_can_be_stored(spark, workdir):
+    from sparkprep.operators.encoding import fit_dummies
+    df = spark.createDataFrame([(1, "East"), (2, "NORTH"), (3, "North"), (4, None)], "id long, region string")
+    model = fit_dummies(df, ["region"])
+    want = {1: (0, 0), 2: (1, 0), 3: (0, 1), 4: (0, 0)}
+    model.packed(df).write.parquet(f"{workdir}/packed")
+    rows = spark.read.parquet(f"{workdir}/packed").collect()
+    assert {r.id: (r.indicators["region_NORTH"], r.indicators["region_North"]) for r in rows} == want
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        model.transform(df).write.parquet(f"{workdir}/wide")
+        rows = spark.read.parquet(f"{workdir}/wide").collect()
+        assert {r.id: (r["region_NORTH"], r["region_North"]) for r in rows} == want
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert fit_dummies(df.limit(0), ["region"]).packed(df).count() == 4
