@@ -67,6 +67,11 @@ def test_forest_is_repeatable_under_repartition(spark, rings):
     assert a == b
 
 
+def test_fit_partitions_stay_small_as_rows_grow(spark):
+    sizes = tr.fit_order(spark.range(1_500_000)).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.count("*")).first()
+    assert sizes[0] < 180_000 and sizes[1] == 10
+
+
 def test_ols_matches_numpy(spark, sf001):
     from sparkprep.jobs.modelling import linear_regression_spending
     got = {r.term: r for r in linear_regression_spending(spark, sf001).collect()}
