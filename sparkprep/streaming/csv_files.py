@@ -1,7 +1,7 @@
 """Ingest CSV export files as they land in a folder.
 
-Each micro-batch takes newly landed files (oldest first, one file per batch
-by default), splits them into numbered lines and parses them with the same
+Each micro-batch takes newly landed files (oldest first, up to a hundred at
+once by default, since a batch costs much the same for one), splits them into numbered lines and parses them with the same
 tokens, quoting and quarantine as the batch reader, against a fixed schema.
 The file source records processed files in the checkpoint, so a restart never
 reads a file twice; each batch's rows are written to a folder named by the
@@ -17,7 +17,7 @@ from sparkprep.sources.csv_text import lines_of_files, parse_lines, physical_lin
 
 
 def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: str,
-                 output: str, files_per_batch: int = 1) -> DataFrame:
+                 output: str, files_per_batch: int = 100) -> DataFrame:
     """Parse landed files into ``output/rows``; malformed lines into ``output/quarantine``."""
     files = physical_lines(spark.readStream.format("text").option("lineSep", "\n")
                                 .option("maxFilesPerTrigger", files_per_batch).load(landing))

@@ -79,3 +79,16 @@ def test_csv_ingest_processes_each_file_once(spark, workdir):
         ("a.csv", 2), ("a.csv", 3), ("b.csv", 2)]
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [(r.file_name, r.line_no) for r in quarantined] == [("a.csv", 4)]
+
+
+def test_waiting_csv_files_share_a_batch(spark, workdir):
+    from sparkprep.streaming.csv_files import ingest_files
+    landing, ckpt, out = (os.path.join(workdir, p) for p in ("landing", "ckpt", "out"))
+    os.makedirs(landing)
+    for i in range(12):  # made-up export files, the odd ones with their columns swapped
+        with open(os.path.join(landing, f"f{i:02}.csv"), "w") as fh:
+            fh.write(f"name,id\nx,{i}\n" if i % 2 else f"id,name\n{i},x\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    rows = ingest_files(spark, landing, schema, ckpt, out).collect()
+    assert sorted((r.file_name, r.line_no, r.id, r.name) for r in rows) == [(f"f{i:02}.csv", 2, i, "x") for i in range(12)]
+    assert len([d for d in os.listdir(os.path.join(out, "rows")) if d.startswith("batch=")]) == 1
