@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from sparkprep.models import deep_forest as deep
+from sparkprep.models import deep_forest_grid as grid
 from sparkprep.plans import training as tr
 
 
@@ -63,3 +65,35 @@ def test_rare_values_have_a_bin_of_their_own(spark):
     rows = spark.range(1000).select(F.array((F.col("id") % 500 == 0).cast("double"), F.col("id").cast("double")).alias("features"))
     few, many = deep.cut_points(rows, 2)
     assert few == [0.0] and len(many) == deep.BINS - 1
+
+
+def test_cuts_of_a_large_forest_score_like_forests_fitted_so(spark, points):
+    for task, label in (("classification", "sign"), ("regression", "height")):
+        classes = 2 if task == "classification" else 0
+        target = (F.col("sign") == "same").cast("double") if classes else F.col("height")
+        rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points.withColumn("label", target))
+        fit, held = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
+        blocks, cuts = deep.packed_rows(fit)
+        settings = [(trees, depth, split) for trees in (3, 12) for depth in (1, 4, None) for split in (2, 40)]
+        score = lambda cell_rows: grid.score_deep_cuts(blocks, 1000, deep.packed_rows(held, cuts)[0], settings, classes, 2, 2, cell_rows=cell_rows)
+        cells = score(150)
+        for (trees, depth, split), found in zip(settings, cells):
+            if (trees, depth, split) == (12, None, 2 if classes else 40):
+                model = deep.fit_deep_forest(fit, classes, num_trees=trees, min_instances_per_node=2, min_split=split, cell_rows=150)
+                assert found == pytest.approx(tr._score(model.transform(held), task), abs=1e-9 if split == 2 else 0.05)
+        # A single split tells nothing about the sign of a product, and little about a sum.
+        assert cells[0] < min(cells[2], cells[4])
+        assert np.allclose(cells, score(10_000), atol=0.1)
+
+
+def test_splits_of_small_nodes_are_those_of_the_histograms():
+    rng = np.random.default_rng(3)
+    at, codes = np.sort(rng.integers(0, 60, 700)), rng.integers(0, 32, (700, 4)).astype(np.uint8)
+    weight, tries = rng.integers(1, 4, 700).astype(np.uint8), np.repeat(np.arange(4)[:, None], 60, axis=1)
+    for classes, target in ((0, rng.random(700)), (3, rng.integers(0, 3, 700).astype(float))):
+        stats = deep.histogram(codes, target, weight, at, tries[0], 60, classes).sum(axis=2)
+        for min_leaf in (1, 6):
+            wide = deep.best_splits((deep.histogram(codes, target, weight, at, f, 60, classes) for f in tries), min_leaf, classes)
+            few = deep.best_splits_of_few(codes, target, weight, at, tries, stats, min_leaf, classes)
+            split = wide[0] > 0
+            assert split.any() and all(np.allclose(a[split], b[split]) for a, b in zip(wide, few)) and not few[0][~split].any()
