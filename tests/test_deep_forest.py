@@ -97,3 +97,18 @@ def test_splits_of_small_nodes_are_those_of_the_histograms():
             few = deep.best_splits_of_few(codes, target, weight, at, tries, stats, min_leaf, classes)
             split = wide[0] > 0
             assert split.any() and all(np.allclose(a[split], b[split]) for a, b in zip(wide, few)) and not few[0][~split].any()
+
+
+def test_rows_with_equal_bins_count_as_one_and_give_the_same_tree():
+    rng = np.random.default_rng(8)
+    codes = np.concatenate([rng.integers(0, 3, (3000, 4)), np.zeros((3000, 12), int)], axis=1).astype(np.uint8)
+    codes[:, 4:] = 31 * (codes[:, :1] > 1)  # so many wide columns that one number cannot hold a row
+    weight = rng.integers(1, 4, 3000).astype(np.uint8)
+    for classes in (2, 0):
+        target = (codes[:, 0] + rng.integers(0, 2, 3000) > 1).astype(float) if classes else codes[:, 0] * 8.0 + codes[:, 1] * 2 + rng.integers(0, 2, 3000)
+        rules = deep.Rules(classes, 16, 5, 2, 1)
+        merged = deep.merge_equal(codes, target, weight, classes)
+        assert len(merged[0]) <= 81 * max(classes, 1) and merged[2].sum() == weight.sum()
+        trees = [deep.grow(*rows, 0, rules, np.random.default_rng(2))[0] for rows in ((codes, target, weight), merged)]
+        said = [t["value"][deep.descend(t, codes, np.zeros(3000, np.int64))] for t in trees]
+        assert len(trees[0]) > 5 and np.allclose(*said)
